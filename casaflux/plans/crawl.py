@@ -72,11 +72,6 @@ FROM ok o LEFT JOIN counted c
   AND o.fetched_at = c.fetched_at AND o.body = c.body"""
 
 
-def page_has_next(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The has-next-page flag of every valid 200 page, one per page key."""
-    return resp_ops.page_has_next(resp_ops.dedupe_responses(responses(spark, tables_dir)))
-
-
 def flatten_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the stored responses, write the run-partitioned listings table, and read it back.
 
