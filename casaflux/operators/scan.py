@@ -16,19 +16,24 @@ DEFAULT_SPAN = 50 * 2048
 """Order-key span of one chunk: about two thousand pages of 50 items."""
 
 
-def _chunked(df: DataFrame, order: str, span: int) -> DataFrame:
-    return df.withColumn("_chunk", F.floor(F.col(order) / F.lit(span)))
+def _order_cols(order: str | Sequence[str]) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
 
 
-def prefix_sum(df: DataFrame, group: Sequence[str], order: str, weight: Column | None = None,
+def _chunked(df: DataFrame, order: str | Sequence[str], span: int) -> DataFrame:
+    return df.withColumn("_chunk", F.floor(F.col(_order_cols(order)[0]) / F.lit(span)))
+
+
+def prefix_sum(df: DataFrame, group: Sequence[str], order: str | Sequence[str], weight: Column | None = None,
                out: str = "_start", span: int = DEFAULT_SPAN) -> DataFrame:
     """Add `out`: the sum of `weight` (1 by default) over the group's rows before this one.
 
-    `order` must be an integer column, unique within a group.
+    `order` is a column or list of columns that orders rows uniquely within a group; chunks are
+    cut on the first, which must be an integer.
     """
     w = weight if weight is not None else F.lit(1)
     df = _chunked(df, order, span).withColumn("_wt", w.cast("long"))
-    local = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(*group, "_chunk").orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_local", F.coalesce(F.sum("_wt").over(local), F.lit(0)))
     chunks = df.groupBy(*group, "_chunk").agg(F.sum("_wt").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,11 +43,15 @@ def prefix_sum(df: DataFrame, group: Sequence[str], order: str, weight: Column |
             .drop("_chunk", "_wt", "_local", "_base"))
 
 
-def running_max(df: DataFrame, group: Sequence[str], order: str, value: Column,
-                out: str = "_max", span: int = DEFAULT_SPAN) -> DataFrame:
-    """Add `out`: the greatest `value` over the group's rows up to and including this one."""
+def running_max(df: DataFrame, group: Sequence[str], order: str | Sequence[str], value: Column,
+                out: str = "_max", span: int = DEFAULT_SPAN, inclusive: bool = True) -> DataFrame:
+    """Add `out`: the greatest `value` over the group's rows up to this one.
+
+    The row itself counts when `inclusive`; otherwise only the rows before it do.
+    """
     df = _chunked(df, order, span).withColumn("_v", value)
-    local = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    last = 0 if inclusive else -1
+    local = Window.partitionBy(*group, "_chunk").orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, last)
     df = df.withColumn("_local", F.max("_v").over(local))
     chunks = df.groupBy(*group, "_chunk").agg(F.max("_v").alias("_m"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
