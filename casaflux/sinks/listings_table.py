@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from casaflux.schemas import LISTING_FIELDS, LISTINGS_TABLE_COLUMNS
 
@@ -23,3 +23,55 @@ def write_listings_table(listings: DataFrame, path: str) -> None:
 def read_listings_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the listings table back with its fixed schema and column order."""
     return spark.read.schema(LISTINGS_TABLE_SCHEMA).parquet(path).select(*LISTINGS_TABLE_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _fingerprint(df: DataFrame, prefix: str) -> DataFrame:
+    """Row count and an order-free checksum of all columns, per run."""
+    digest = F.xxhash64(*[F.col(c) for c in df.columns if c != "run_id"]).cast("decimal(38,0)")
+    return df.groupBy("run_id").agg(F.count(F.lit(1)).alias(prefix + "_rows"), F.sum(digest).alias(prefix + "_sum"))
+
+
+MANIFEST = "_manifest"
+
+
+def flatten_new_runs(spark: SparkSession, responses: DataFrame, table_path: str, flatten) -> list[str]:
+    """Bring the run-partitioned listings table at `table_path` up to date with `responses`.
+
+    A run counts as complete when its manifest (written after its data) records the same input
+    fingerprint as the responses now hold, and the table's rows for it still match the
+    fingerprint recorded at write time. Every other run present in the responses is flattened
+    again and its partition replaced whole; complete runs are not touched. Only small per-run
+    rows reach the driver. Returns the runs that were written.
+    """
+    inputs = {r["run_id"]: (r["in_rows"], r["in_sum"]) for r in _fingerprint(responses, "in").collect()}
+    manifest, table = {}, {}
+    if _exists(spark, f"{table_path}/{MANIFEST}"):
+        for r in spark.read.parquet(f"{table_path}/{MANIFEST}").collect():
+            manifest[r["run_id"]] = r
+    if _exists(spark, table_path):
+        for r in _fingerprint(read_listings_table(spark, table_path), "t").collect():
+            table[r["run_id"]] = (r["t_rows"], r["t_sum"])
+    todo = []
+    for run, fp in sorted(inputs.items()):
+        m = manifest.get(run)
+        done = (m is not None and (m["in_rows"], m["in_sum"]) == fp
+                and table.get(run, (0, None)) == (m["t_rows"], m["t_sum"]))
+        if not done:
+            todo.append(run)
+    if todo:
+        rows = flatten(responses.filter(F.col("run_id").isin(todo)))
+        write_listings_table(rows, table_path)
+        written = _fingerprint(read_listings_table(spark, table_path).filter(F.col("run_id").isin(todo)), "t")
+        fps = spark.createDataFrame([(run, *inputs[run]) for run in todo],
+                                    "run_id string, in_rows long, in_sum decimal(38,0)")
+        entry = fps.join(written, "run_id", "left").select(
+            "in_rows", "in_sum", F.coalesce("t_rows", F.lit(0)).alias("t_rows"), "t_sum", "run_id")
+        (entry.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+         .parquet(f"{table_path}/{MANIFEST}"))
+    return todo
