@@ -15,7 +15,7 @@ from casaflux.schemas import ITEM_KEY, LISTINGS_TABLE_COLUMNS, RESPONSE_KEY
 PAGE_LINEAGE = RESPONSE_KEY + ["fetched_at"]
 
 
-def _field_projection(item: Column) -> list[Column]:
+def listing_fields(item: Column) -> list[Column]:
     listing, quote = item["listing"], item["pricing_quote"]
 
     def same_name(name: str) -> Column:
@@ -42,7 +42,7 @@ def _field_projection(item: Column) -> list[Column]:
     ]
 
 
-def _explode_items(docs: DataFrame, tabs: Column, keep: list[str]) -> DataFrame:
+def explode_items(docs: DataFrame, tabs: Column, keep: list[str]) -> DataFrame:
     """One row per element of tabs[t].sections[s].listings[i], with the three positions."""
     by_tab = docs.select(*keep, F.posexplode(tabs).alias("tab_pos", "tab"))
     by_section = by_tab.select(*keep, "tab_pos",
@@ -60,9 +60,9 @@ def valid_documents(pages: DataFrame) -> DataFrame:
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """Typed listing rows of pages that hold one response per page key."""
-    items = _explode_items(valid_documents(pages), F.col("doc")["explore_tabs"], PAGE_LINEAGE)
+    items = explode_items(valid_documents(pages), F.col("doc")["explore_tabs"], PAGE_LINEAGE)
     return items.select(*PAGE_LINEAGE, "tab_pos", "section_pos", "item_pos",
-                        *_field_projection(F.col("item"))).select(*LISTINGS_TABLE_COLUMNS)
+                        *listing_fields(F.col("item"))).select(*LISTINGS_TABLE_COLUMNS)
 
 
 def unparsable_pages(pages: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def listing_objects(pages: DataFrame) -> DataFrame:
            .select(*PAGE_LINEAGE, "body", parse_document(F.col("body")).alias("doc"))
            .filter(is_search_document(F.col("body"), F.col("doc")))
            .select(*PAGE_LINEAGE, F.from_json("body", _RAW_BODY).alias("raw")))
-    items = _explode_items(raw, F.col("raw")["explore_tabs"], PAGE_LINEAGE)
+    items = explode_items(raw, F.col("raw")["explore_tabs"], PAGE_LINEAGE)
     return items.select(*PAGE_LINEAGE, "tab_pos", "section_pos", "item_pos",
                         F.col("item")["listing"].alias("listing"))
 
