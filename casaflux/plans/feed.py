@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflux.operators import health, paging
+from casaflux.operators import pages as pages_ops
 from casaflux.operators.common import run_order
 from casaflux.operators.flatten import flatten_pages
 from casaflux.operators import responses as resp_ops
@@ -183,3 +184,18 @@ l AS (SELECT run_id, count(*) AS listing_rows, count(DISTINCT listing_id) AS dis
 SELECT r.run_id, requests, ok, failed, empty, bad_body, regions, coalesce(listing_rows, 0) AS listing_rows,
   coalesce(distinct_listings, 0) AS distinct_listings, first_fetch, last_fetch
 FROM r LEFT JOIN l USING (run_id)""")
+
+
+def html_first_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stored page, the first heading inside an article, with a found flag."""
+    return pages_ops.html_first_text(read_table(spark, tables_dir, "pages"))
+
+
+HTML_FIRST_TEXT_SINGLE_ARTICLE_SQL = """
+SELECT page_id,
+  CASE WHEN regexp_matches(html, '(?is)<article\\b[^>]*>.*?<h1\\b[^>]*>(.*?)</h1\\s*>') THEN
+    trim(regexp_replace(regexp_extract(html, '(?is)<article\\b[^>]*>.*?<h1\\b[^>]*>(.*?)</h1\\s*>', 1), '<[^>]*>', '', 'g'), ' ' || chr(9) || chr(10) || chr(13))
+  END AS text,
+  coalesce(regexp_matches(html, '(?is)<article\\b[^>]*>.*?<h1\\b[^>]*>(.*?)</h1\\s*>'), false) AS found
+FROM pages"""
+"""Valid only for pages with at most one article element (as in the test tables)."""
