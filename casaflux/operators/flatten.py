@@ -117,11 +117,12 @@ def extract_by_key_pattern(objects: DataFrame) -> DataFrame:
     tagged = F.transform(F.map_entries(F.col("listing")),
                          lambda e: F.struct(_rule_of(e["key"]).alias("rule"),
                                             e["key"].alias("source_key"), e["value"].alias("value")))
-    hits = F.array(*[
-        F.struct(F.lit(rule).alias("field"),
-                 F.element_at(F.filter(F.col("tagged"), lambda x, r=rule: x["rule"] == r), -1).alias("hit"))
-        for rule in KEY_PATTERN_RULES
-    ])
+    def last_hit(rule: str) -> Column:
+        def matches(x: Column) -> Column:
+            return x["rule"] == F.lit(rule)
+        return F.try_element_at(F.filter(F.col("tagged"), matches), F.lit(-1))
+
+    hits = F.array(*[F.struct(F.lit(rule).alias("field"), last_hit(rule).alias("hit")) for rule in KEY_PATTERN_RULES])
     found = (objects.filter(F.col("listing").isNotNull())
              .select(*ITEM_KEY, tagged.alias("tagged"))
              .select(*ITEM_KEY, F.explode(F.filter(hits, lambda h: h["hit"].isNotNull())).alias("h")))

@@ -161,10 +161,16 @@ def city_rate_index(listings: DataFrame) -> DataFrame:
                       change.alias("change_pct"))
 
 
-def distinct_hosts_approx(listings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct hosts and listings per run and city with HyperLogLog++ sketches."""
+def distinct_hosts_approx(listings: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct hosts and listings per run and city from HyperLogLog sketches.
+
+    DataSketches HLL with 2^16 buckets: exact while a group is small (sparse mode), about 0.4%
+    relative standard error once it is large, and mergeable across partitions and runs.
+    """
     rows = listings.withColumn("city_key", norm_key("city")).filter(F.col("city_key").isNotNull())
-    return rows.groupBy("run_id", "city_key").agg(
-        F.approx_count_distinct("host_id", rsd).alias("approx_hosts"),
-        F.approx_count_distinct("listing_id", rsd).alias("approx_listings"))
 
+    def estimate(c: str) -> F.Column:
+        return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))).cast("long")
+
+    return rows.groupBy("run_id", "city_key").agg(estimate("host_id").alias("approx_hosts"),
+                                                  estimate("listing_id").alias("approx_listings"))

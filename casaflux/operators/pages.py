@@ -30,7 +30,7 @@ def html_first_text(pages: DataFrame, container: str = "article", tag: str = "h1
     element = rf"(?is)<{t}\b[^>]*>(.*?)</{t}\s*>"
     inside = F.filter(F.arrays_zip(pieces.alias("p"), depths.alias("d")),
                       lambda x: (x["d"] > 0) & F.regexp_like(x["p"], F.lit(element)))
-    first = F.element_at(inside, 1)["p"]
+    first = F.try_element_at(inside, F.lit(1))["p"]
     raw = F.regexp_extract(first, element, 1)
     text = F.regexp_replace(F.regexp_replace(raw, r"(?s)<[^>]*>", ""), r"(?U)^\s+|\s+$", "")
     found = F.coalesce(F.size(inside) > 0, F.lit(False))

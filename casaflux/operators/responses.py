@@ -110,7 +110,7 @@ def has_next_page(doc: Column) -> Column:
     """The paging flag: the last tab carrying the key decides, null is false, no key is true."""
     carrying = F.filter(doc["explore_tabs"],
                         lambda t: F.map_contains_key(t["pagination_metadata"], "has_next_page"))
-    value = F.element_at(carrying, -1)["pagination_metadata"]["has_next_page"]
+    value = F.try_element_at(carrying, F.lit(-1))["pagination_metadata"]["has_next_page"]
     truthy = value.isNotNull() & ~value.isin("false", "0", "")
     return F.when(F.size(carrying) == 0, F.lit(True)).otherwise(F.coalesce(truthy, F.lit(False)))
 

@@ -62,7 +62,7 @@ def read_region_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -
         return with_stored_order(raw)
     # Other encodings: decode each (small) file whole, then number lines by file and position.
     lines = F.split(F.decode("content", encoding), "\n")
-    lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    lines = F.when(F.try_element_at(lines, F.lit(-1)) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
     raw = (spark.read.format("binaryFile").load(path)
            .select("path", F.posexplode(lines).alias("pos", "region")))
     counts = raw.groupBy("path").count().collect()
