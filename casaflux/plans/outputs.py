@@ -116,14 +116,10 @@ numbered AS (
 batched AS (SELECT *, (k // 100)::INTEGER AS batch_no, (k % 100)::INTEGER AS pos FROM numbered),
 accepted AS (SELECT DISTINCT run_id, region, batch_no FROM delivery_acks WHERE status = 200)"""
 
-DELIVER_LISTING_BATCHES_SQL = with_ctes(BATCHED_CTE, """
-SELECT b.run_id, b.region, b.batch_no, count(*)::INTEGER AS n,
-  to_json(list(struct_pack(listing_id, room_and_property_type, room_type_category, room_type, space_type,
-    person_capacity, guest_label, preview_amenities, bedrooms, beds, bathrooms, bathroom_label, rate_type, rate,
-    rate_with_fee, weekly_factor, monthly_factor, lat, lng, neighborhood, city, public_address, host_name, host_id,
-    host_thumbnail_url) ORDER BY pos))::VARCHAR AS payload,
-  bool_or(a.batch_no IS NOT NULL) AS delivered
+BATCH_SIZES_SQL = with_ctes(BATCHED_CTE, """
+SELECT b.run_id, b.region, b.batch_no, count(*)::INTEGER AS n, bool_or(a.batch_no IS NOT NULL) AS delivered
 FROM batched b LEFT JOIN accepted a USING (run_id, region, batch_no) GROUP BY ALL""")
+"""Batch sizes and delivery flags; payload texts are compared by parsing them, since number formats differ."""
 
 
 def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
