@@ -95,14 +95,20 @@ def geo_clusters(latest: DataFrame, k: int, seed: int = 11) -> DataFrame:
     vecs = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(
         points.select("listing_id", norm_key("city").alias("city_key"), "lat", "lng",
                       x.alias("x"), y.alias("y"), z.alias("z")))
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster_id").fit(vecs)
-    centers = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]
     spark = latest.sparkSession
+    if k >= 2:
+        model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster_id").fit(vecs)
+        centers = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]
+        assigned = model.transform(vecs)
+    else:
+        mean = vecs.agg(F.avg("x"), F.avg("y"), F.avg("z")).first()
+        centers = [(0, float(mean[0] or 0.0), float(mean[1] or 0.0), float(mean[2] or 1.0))]
+        assigned = vecs.withColumn("cluster_id", F.lit(0))
     cdf = spark.createDataFrame(centers, "cluster_id int, cx double, cy double, cz double")
     r = F.sqrt(F.col("cx") ** 2 + F.col("cy") ** 2 + F.col("cz") ** 2)
     cdf = cdf.select("cluster_id", F.degrees(F.asin(F.col("cz") / r)).alias("center_lat"),
                      F.degrees(F.atan2("cy", "cx")).alias("center_lng"))
-    assigned = model.transform(vecs).select("listing_id", "city_key", "lat", "lng", F.col("cluster_id").cast("int"))
+    assigned = assigned.select("listing_id", "city_key", "lat", "lng", F.col("cluster_id").cast("int"))
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_listings"))
     out = assigned.join(F.broadcast(cdf), "cluster_id").join(sizes, "cluster_id")
     dist = haversine_m(F.col("lat"), F.col("lng"), F.col("center_lat"), F.col("center_lng"))
