@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from casaflux.functions.vocab import EXACT_KEY_RULES, KEY_PATTERN_RULES
-from casaflux.operators.responses import (dedupe_responses, is_search_document, parse_document)
+from casaflux.operators.responses import (dedupe_responses, ends_as_object, is_search_document,
+                                          parse_document)
 from casaflux.schemas import ITEM_KEY, LISTINGS_TABLE_COLUMNS, RESPONSE_KEY
 
 PAGE_LINEAGE = RESPONSE_KEY + ["fetched_at"]
@@ -59,8 +60,14 @@ def valid_documents(pages: DataFrame) -> DataFrame:
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """Typed listing rows of pages that hold one response per page key."""
-    items = explode_items(valid_documents(pages), F.col("doc")["explore_tabs"], PAGE_LINEAGE)
+    """Typed listing rows of pages that hold one response per page key.
+
+    The body is parsed once, straight into the first explode: a body that is not a usable
+    document has no tabs and so yields no rows, and no filter needs the parsed value.
+    """
+    ok = pages.filter((F.col("status") == 200) & ends_as_object(F.col("body")))
+    tabs = parse_document(F.col("body"))["explore_tabs"]
+    items = explode_items(ok, tabs, PAGE_LINEAGE)
     return items.select(*PAGE_LINEAGE, "tab_pos", "section_pos", "item_pos",
                         *listing_fields(F.col("item"))).select(*LISTINGS_TABLE_COLUMNS)
 
@@ -90,11 +97,10 @@ _RAW_BODY = T.StructType([T.StructField("explore_tabs", T.ArrayType(T.StructType
 
 def listing_objects(pages: DataFrame) -> DataFrame:
     """Every item of the valid 200 pages with its listing object as an ordered map of texts."""
-    raw = (pages.filter(F.col("status") == 200)
-           .select(*PAGE_LINEAGE, "body", parse_document(F.col("body")).alias("doc"))
-           .filter(is_search_document(F.col("body"), F.col("doc")))
-           .select(*PAGE_LINEAGE, F.from_json("body", _RAW_BODY).alias("raw")))
-    items = explode_items(raw, F.col("raw")["explore_tabs"], PAGE_LINEAGE)
+    ok = pages.filter((F.col("status") == 200) & ends_as_object(F.col("body"))).select(
+        *PAGE_LINEAGE, "body", parse_document(F.col("body"))["explore_tabs"].isNotNull().alias("_valid"))
+    raw_tabs = F.when(F.col("_valid"), F.from_json("body", _RAW_BODY)["explore_tabs"])
+    items = explode_items(ok, raw_tabs, PAGE_LINEAGE)
     return items.select(*PAGE_LINEAGE, "tab_pos", "section_pos", "item_pos",
                         F.col("item")["listing"].alias("listing"))
 

@@ -32,16 +32,23 @@ def classify_status(responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_first(key: list[str]) -> Window:
+    """Order of the stored responses of one page key: latest fetch, greater status, greater body."""
+    return Window.partitionBy(*key).orderBy(
+        F.col("fetched_at").desc(), F.col("status").desc_nulls_last(), F.col("body").desc_nulls_last())
+
+
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per page request key: the latest fetch, ties to the greater status, then body.
 
-    Written as an aggregate rather than a window so that repeated copies collapse on the map
-    side before the shuffle; `copies` counts the stored rows of the key.
+    A window over the page key costs one shuffle and one sort; a page key only ever holds its
+    few re-delivered copies, so no window partition grows with the data. `copies` counts the
+    stored rows of the key.
     """
-    latest = F.max(F.struct("fetched_at", "status", "body")).alias("w")
-    return (responses.groupBy(*RESPONSE_KEY)
-            .agg(latest, F.count(F.lit(1)).alias("copies"))
-            .select(*RESPONSE_KEY, "w.fetched_at", "w.status", "w.body", "copies"))
+    ranked = responses.select(*RESPONSE_KEY, "fetched_at", "status", "body",
+                              F.row_number().over(latest_first(RESPONSE_KEY)).alias("_rn"),
+                              F.count(F.lit(1)).over(Window.partitionBy(*RESPONSE_KEY)).alias("copies"))
+    return ranked.filter(F.col("_rn") == 1).drop("_rn")
 
 
 def is_blank(body: Column) -> Column:
@@ -69,9 +76,18 @@ def parse_document(body: Column) -> Column:
     return F.from_json(body, BODY)
 
 
+def ends_as_object(body: Column) -> Column:
+    """Nothing follows the closing brace (the JSON parser stops at the end of the first value)."""
+    return _ends_with(body, "}")
+
+
 def is_search_document(body: Column, doc: Column) -> Column:
-    """A usable search document: one JSON object holding an explore_tabs array."""
-    return is_json_object(body) & doc["explore_tabs"].isNotNull()
+    """A usable search document: one JSON object holding an explore_tabs array.
+
+    The typed parse yields no tabs for malformed text, for JSON that is not an object and for
+    an explore_tabs value that is not an array, so only trailing text needs its own check.
+    """
+    return ends_as_object(body) & doc["explore_tabs"].isNotNull()
 
 
 def _size0(arr: Column) -> Column:
@@ -143,8 +159,7 @@ def split_quarantine(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     The repeat check keeps, per page key, the row that `dedupe_responses` keeps; the window is
     partitioned by page key, so each group holds only the copies of one page.
     """
-    order = Window.partitionBy(*RESPONSE_KEY).orderBy(
-        F.col("fetched_at").desc(), F.col("status").desc_nulls_last(), F.col("body").desc_nulls_last())
+    order = latest_first(RESPONSE_KEY)
     cols = responses.columns
     checked = responses.select(
         *cols, (F.row_number().over(order) == 1).alias("_kept"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from casaflux.operators.common import latest_by
 from casaflux.operators.flatten import explode_items, listing_fields
 from casaflux.operators.health import tier_of
-from casaflux.operators.responses import document_counts, is_failure, is_search_document, parse_document
+from casaflux.operators.responses import (document_counts, ends_as_object, is_failure, is_search_document,
+                                          parse_document)
 from casaflux.schemas import LISTINGS_TABLE_COLUMNS, RESPONSE_KEY
 from casaflux.streaming.source import body_digest
 
@@ -35,10 +36,8 @@ def without_copies(stream: DataFrame, lateness: str | None = None) -> DataFrame:
 
 def flatten_stream(responses: DataFrame, lateness: str | None = None) -> DataFrame:
     """Listing rows of each distinct 200 response with a usable body, as they arrive."""
-    rows = without_copies(responses, lateness).filter(F.col("status") == 200)
-    docs = rows.select(*RESPONSE_KEY, "fetched_at", "body", parse_document(F.col("body")).alias("doc"))
-    docs = docs.filter(is_search_document(F.col("body"), F.col("doc")))
-    items = explode_items(docs, F.col("doc")["explore_tabs"], RESPONSE_KEY + ["fetched_at"])
+    rows = without_copies(responses, lateness).filter((F.col("status") == 200) & ends_as_object(F.col("body")))
+    items = explode_items(rows, parse_document(F.col("body"))["explore_tabs"], RESPONSE_KEY + ["fetched_at"])
     return items.select(*RESPONSE_KEY, "fetched_at", "tab_pos", "section_pos", "item_pos",
                         *listing_fields(F.col("item"))).select(*LISTINGS_TABLE_COLUMNS)
 
