@@ -118,12 +118,16 @@ def rate_outliers(latest: DataFrame, min_segment: int = 5, factor: float = 3.0)
 
 
 def demand_by_city(latest: DataFrame, views: DataFrame) -> DataFrame:
-    """Views against listings on offer per city, with views per listing and distinct viewers."""
+    """Views against listings on offer per city, with views per listing and distinct viewers.
+
+    Views are first reduced to one row per listing and session with its count, so a listing
+    drawing a large share of all views reaches the join as a handful of rows.
+    """
     cities = latest.select("listing_id", norm_key("city").alias("city_key"))
     supply = cities.groupBy("city_key").agg(F.count(F.lit(1)).alias("listings"))
-    seen = (views.select("listing_id", "session_id").join(cities, "listing_id")
-            .groupBy("city_key").agg(F.count(F.lit(1)).alias("views"),
-                                     F.count_distinct("session_id").alias("viewers")))
+    per_session = views.groupBy("listing_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    seen = (per_session.join(cities, "listing_id")
+            .groupBy("city_key").agg(F.sum("n").alias("views"), F.count_distinct("session_id").alias("viewers")))
     out = supply.join(seen, supply["city_key"].eqNullSafe(seen["city_key"]), "left")
     return out.select(supply["city_key"], "listings", F.coalesce("views", F.lit(0)).alias("views"),
                       (F.coalesce("views", F.lit(0)) / F.col("listings")).alias("views_per_listing"),

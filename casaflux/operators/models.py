@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IDF, Imputer, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, functions as F
 
 from casaflux.functions.geo import haversine_m, unit_xyz_m
@@ -34,13 +34,13 @@ def rate_features(latest: DataFrame) -> DataFrame:
 
 
 def fit_rate_model(train: DataFrame, seed: int = 7):
-    """Gradient-boosted trees on the log of the nightly rate."""
+    """A random forest on the log of the nightly rate (trees are grown in parallel, level by level)."""
     stages = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in RATE_CATEGORIES]
     stages.append(Imputer(inputCols=RATE_NUMERIC, outputCols=[c + "_f" for c in RATE_NUMERIC], strategy="median"))
     stages.append(VectorAssembler(inputCols=[c + "_ix" for c in RATE_CATEGORIES] + [c + "_f" for c in RATE_NUMERIC],
                                   outputCol="features", handleInvalid="keep"))
-    stages.append(GBTRegressor(featuresCol="features", labelCol="log_rate", maxIter=40, maxDepth=5,
-                               maxBins=64, seed=seed))
+    stages.append(RandomForestRegressor(featuresCol="features", labelCol="log_rate", numTrees=30, maxDepth=10,
+                                        maxBins=64, seed=seed))
     data = train.filter(F.col("rate") > 0).withColumn("log_rate", F.log(F.col("rate").cast("double")))
     return Pipeline(stages=stages).fit(data)
 
@@ -61,7 +61,7 @@ def review_features(reviews: DataFrame) -> DataFrame:
         F.coalesce("lang", F.lit("?")).alias("lang_s"))
 
 
-def fit_sentiment_model(train: DataFrame, features: int = 1 << 16):
+def fit_sentiment_model(train: DataFrame, features: int = 1 << 15):
     """Logistic regression on TF-IDF letter-run terms, the star rating and the language."""
     stages = [
         RegexTokenizer(inputCol="text", outputCol="terms", pattern=r"\p{L}+", gaps=False, toLowercase=True),
@@ -71,7 +71,7 @@ def fit_sentiment_model(train: DataFrame, features: int = 1 << 16):
         StringIndexer(inputCol="lang_s", outputCol="lang_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["rating_ix", "lang_ix"], outputCols=["rating_v", "lang_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["tfidf", "rating_v", "lang_v"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("label", F.col("is_positive").cast("double")))
 
@@ -97,7 +97,7 @@ def geo_clusters(latest: DataFrame, k: int, seed: int = 11) -> DataFrame:
                       x.alias("x"), y.alias("y"), z.alias("z")))
     spark = latest.sparkSession
     if k >= 2:
-        model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster_id").fit(vecs)
+        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster_id").fit(vecs)
         centers = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]
         assigned = model.transform(vecs)
     else:
