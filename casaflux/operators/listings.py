@@ -106,14 +106,17 @@ CURRENT_VALUES = ["host_id", "city", "room_type_category", "bedrooms", "rate", "
 
 
 def current_state_of_run(run_rows: DataFrame) -> DataFrame:
-    """A run's rows as entries of the current-listings table (before merging)."""
+    """Rows of one or more runs as entries of the current-listings table (before merging)."""
     rows = run_rows.filter(F.col("listing_id").isNotNull())
-    picked = latest_by(rows.select("listing_id", *LATEST_ORDER, *[c for c in CURRENT_VALUES if c != "fetched_at"]),
-                       ["listing_id"], LATEST_ORDER)
-    return picked.select(
-        "listing_id", F.struct(*LATEST_ORDER).alias("_order"), *CURRENT_VALUES,
-        F.col("run_id").alias("first_run"), F.col("run_id").alias("last_run"),
-        F.array("run_id").alias("runs"))
+    values = [c for c in CURRENT_VALUES if c != "fetched_at"]
+    return rows.groupBy("listing_id").agg(
+        F.max(F.struct(F.struct(*LATEST_ORDER).alias("_order"), *[F.col(c) for c in values])).alias("_w"),
+        F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
+        F.array_sort(F.collect_set("run_id")).alias("runs"),
+    ).select("listing_id", F.col("_w")["_order"].alias("_order"),
+             *[(F.col("_w")["_order"]["fetched_at"] if c == "fetched_at" else F.col("_w")[c]).alias(c)
+               for c in CURRENT_VALUES],
+             "first_run", "last_run", "runs")
 
 
 def merge_current_listings(current: DataFrame | None, run_rows: DataFrame) -> DataFrame:
