@@ -8,6 +8,7 @@ from casaflux.operators import flatten as flat_ops
 from casaflux.operators import responses as resp_ops
 from casaflux.plans.sql import DEDUPED_CTE, FLATTENED_CTE, VALID_DOC, with_ctes
 from casaflux.schemas import RESPONSE_KEY
+from casaflux.sinks.derived import derived_table
 from casaflux.sinks.listings_table import read_listings_table, write_listings_table
 from casaflux.sources.tables import read_responses, table_path
 from casaflux.storage import shared_folder
@@ -18,8 +19,14 @@ def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listing rows of the stored responses (computed, not written)."""
-    return flat_ops.flatten_responses(responses(spark, tables_dir))
+    """Listing rows of the stored responses, from the typed listings table derived from them.
+
+    The table is written once per version of the responses and then read with column pruning,
+    so analyses never parse the JSON bodies again.
+    """
+    return derived_table(spark, "listings", table_path(tables_dir, "responses"),
+                         lambda: flat_ops.flatten_responses(responses(spark, tables_dir)),
+                         write_listings_table, read_listings_table)
 
 
 def classify_response_status(spark: SparkSession, tables_dir: str) -> DataFrame:

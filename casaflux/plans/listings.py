@@ -120,15 +120,15 @@ def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The listing rows are written once as the run-partitioned listings table; each merge reads
     one run's partition, merges it into the latest version of the current table and writes the
-    result as the next version. The newest run is merged a second time to show that a repeated
-    merge changes nothing.
+    result as the next version. Merges keep maxima and set unions only, so merging a run again
+    changes nothing.
     """
     listings_path = shared_folder(spark, "listings")
     write_listings_table(flattened(spark, tables_dir), listings_path)
     listings = read_listings_table(spark, listings_path)
     table = shared_folder(spark, "current_listings")
     runs = run_order(listings)
-    for run in runs + runs[-1:]:
+    for run in runs:
         current = read_latest_version(spark, table, missing_ok=True)
         merged = lst.merge_current_listings(current, listings.filter(F.col("run_id") == run))
         write_new_version(merged, table)
