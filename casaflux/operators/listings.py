@@ -23,9 +23,14 @@ def latest_listings(listings: DataFrame) -> DataFrame:
     return latest_by(rows, ["listing_id"], LATEST_ORDER, count_as="seen")
 
 
-def run_observations(listings: DataFrame) -> DataFrame:
-    """One row per listing and run: the run's newest row of the listing."""
+def run_observations(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per listing and run: the run's newest row of the listing.
+
+    `columns` limits the carried values to those a job needs, so the aggregate shuffles only them.
+    """
     rows = listings.filter(F.col("listing_id").isNotNull())
+    if columns is not None:
+        rows = rows.select("run_id", "listing_id", *RUN_ORDER, *[c for c in columns if c not in RUN_ORDER])
     return latest_by(rows, ["run_id", "listing_id"], RUN_ORDER)
 
 
@@ -50,7 +55,7 @@ def _next_runs(runs: list[str]) -> dict[str, str]:
 
 def run_listing_changes(listings: DataFrame) -> DataFrame:
     """Listings new, removed or re-priced in each run against the run before it."""
-    obs = run_observations(listings).select("run_id", "listing_id", "rate")
+    obs = run_observations(listings, ["rate"]).select("run_id", "listing_id", "rate")
     runs = run_order(obs)
     if len(runs) < 2:
         return obs.limit(0).select("run_id", F.lit(None).cast("string").alias("prev_run_id"), "listing_id",
@@ -88,7 +93,7 @@ def listing_history_scd2(listings: DataFrame) -> DataFrame:
 
     The windows run per listing over at most one row per run, so no group grows with the data.
     """
-    obs = run_observations(listings).select("listing_id", "run_id", *HISTORY_ATTRIBUTES)
+    obs = run_observations(listings, HISTORY_ATTRIBUTES).select("listing_id", "run_id", *HISTORY_ATTRIBUTES)
     by_run = Window.partitionBy("listing_id").orderBy("run_id")
     same = eq_null_safe_all([(F.col(a), F.lag(a).over(by_run)) for a in HISTORY_ATTRIBUTES])
     starts = obs.withColumn("_new", F.when(F.row_number().over(by_run) == 1, 1)
@@ -150,7 +155,7 @@ def current_listings_view(table: DataFrame) -> DataFrame:
 
 def city_rate_index(listings: DataFrame) -> DataFrame:
     """Median nightly rate per city and run, with the change against the previous run."""
-    obs = run_observations(listings).filter(F.col("rate").isNotNull())
+    obs = run_observations(listings, ["rate", "city"]).filter(F.col("rate").isNotNull())
     obs = obs.withColumn("city_key", norm_key("city")).filter(F.col("city_key").isNotNull())
     per_run = obs.groupBy("run_id", "city_key").agg(
         F.count(F.lit(1)).alias("listings"), exact_median(F.col("rate")).alias("median_rate"))

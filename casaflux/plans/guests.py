@@ -31,7 +31,8 @@ FROM s LEFT JOIN top USING (listing_id)"""
 
 def listing_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating summary of each reviewed listing, placed in its city with its current rate."""
-    return reviews.listing_rating_summary(read_table(spark, tables_dir, "guest_reviews"), latest(spark, tables_dir))
+    return reviews.listing_rating_summary(read_table(spark, tables_dir, "guest_reviews"),
+                                          latest(spark, tables_dir, ["city", "rate"]))
 
 
 LISTING_RATING_SUMMARY_SQL = with_ctes(LATEST_CTE, """
@@ -79,7 +80,7 @@ LATEST_DECLARATIONS_SQL = "WITH " + LATEST_DECLARATIONS_CTE + " SELECT * FROM la
 def flag_undeclared_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts whose 2026 declaration is missing or well below the income their rates suggest."""
     effective = fiscal.latest_declarations(read_table(spark, tables_dir, "income_declarations"))
-    return fiscal.flag_undeclared_income(latest(spark, tables_dir), effective)
+    return fiscal.flag_undeclared_income(latest(spark, tables_dir, ["host_id", "rate"]), effective)
 
 
 FLAG_UNDECLARED_INCOME_SQL = with_ctes(LATEST_CTE + "," + LATEST_DECLARATIONS_CTE, """

@@ -16,8 +16,16 @@ from casaflux.sources.tables import read_table
 from casaflux.storage import shared_folder
 
 
-def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lst.latest_listings(flattened(spark, tables_dir))
+def latest(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current listings; with `columns`, only those values are carried (with the ordering ones).
+
+    Narrowing before the latest-row aggregate keeps long texts such as amenity lists out of the
+    shuffle of analyses that do not read them.
+    """
+    rows = flattened(spark, tables_dir)
+    if columns is not None:
+        rows = rows.select("listing_id", *lst.LATEST_ORDER, *[c for c in columns if c not in lst.LATEST_ORDER])
+    return lst.latest_listings(rows)
 
 
 def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +179,8 @@ FROM flat WHERE city IS NOT NULL GROUP BY ALL""")
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supply, hosts, mean and median rate by city, neighbourhood and room type, with subtotals."""
-    return mkt.market_summary(latest(spark, tables_dir))
+    cols = ["city", "neighborhood", "room_type_category", "host_id", "rate"]
+    return mkt.market_summary(latest(spark, tables_dir, cols))
 
 
 MARKET_SUMMARY_SQL = with_ctes(LATEST_CTE, """
@@ -185,7 +194,8 @@ FROM k GROUP BY ROLLUP (city_key, neighborhood_key, room_type_category)""")
 
 def discount_offer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly and monthly discounts of current listings per city and room type."""
-    return mkt.discount_offer_summary(latest(spark, tables_dir))
+    cols = ["city", "room_type_category", "weekly_factor", "monthly_factor"]
+    return mkt.discount_offer_summary(latest(spark, tables_dir, cols))
 
 
 DISCOUNT_OFFER_SUMMARY_SQL = with_ctes(LATEST_CTE, """
@@ -198,7 +208,7 @@ FROM latest WHERE city IS NOT NULL GROUP BY ALL""")
 
 def amenity_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each city's current listings that advertise each amenity."""
-    return mkt.amenity_share_by_city(latest(spark, tables_dir))
+    return mkt.amenity_share_by_city(latest(spark, tables_dir, ["city", "preview_amenities"]))
 
 
 AMENITY_SHARE_BY_CITY_SQL = with_ctes(LATEST_CTE, """
@@ -212,7 +222,7 @@ FROM a JOIN tot USING (city_key) WHERE amenity <> '' GROUP BY a.city_key, amenit
 
 def host_portfolio_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How concentrated each city's supply is among its hosts."""
-    return mkt.host_portfolio_concentration(latest(spark, tables_dir))
+    return mkt.host_portfolio_concentration(latest(spark, tables_dir, ["city", "host_id"]))
 
 
 HOST_PORTFOLIO_CONCENTRATION_SQL = with_ctes(LATEST_CTE, """
@@ -227,7 +237,7 @@ SELECT city_key, listings::BIGINT AS listings, hosts, multi_hosts, multi_n / lis
 
 def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings, hosts and mean rate per 0.01-degree map cell."""
-    return mkt.geo_grid_density(latest(spark, tables_dir))
+    return mkt.geo_grid_density(latest(spark, tables_dir, ["lat", "lng", "host_id", "rate"]))
 
 
 GEO_GRID_DENSITY_SQL = with_ctes(LATEST_CTE, """
@@ -238,7 +248,7 @@ FROM latest WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY ALL""")
 
 def city_rate_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate nightly-rate quantiles per city from mergeable sketches."""
-    return mkt.city_rate_quantiles_approx(latest(spark, tables_dir))
+    return mkt.city_rate_quantiles_approx(latest(spark, tables_dir, ["city", "rate"]))
 
 
 CITY_RATES_SQL = with_ctes(LATEST_CTE, """
@@ -247,7 +257,8 @@ SELECT lower(trim(city)) AS city_key, rate FROM latest WHERE rate IS NOT NULL AN
 
 def profile_advertisers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: listings, cities, capacity, mean rate and whether they look professional."""
-    return mkt.profile_advertisers(latest(spark, tables_dir))
+    cols = ["host_id", "host_name", "city", "person_capacity", "rate"]
+    return mkt.profile_advertisers(latest(spark, tables_dir, cols))
 
 
 PROFILE_ADVERTISERS_SQL = with_ctes(LATEST_CTE, """
@@ -259,7 +270,7 @@ FROM latest WHERE host_id IS NOT NULL GROUP BY host_id""")
 
 def rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings priced far from the median of their city, room type and bedroom segment."""
-    return mkt.rate_outliers(latest(spark, tables_dir))
+    return mkt.rate_outliers(latest(spark, tables_dir, ["city", "room_type_category", "bedrooms", "rate"]))
 
 
 RATE_OUTLIERS_SQL = with_ctes(LATEST_CTE, """
@@ -274,7 +285,7 @@ WHERE s.n >= 5 AND (l.rate > 3 * s.m OR l.rate < s.m / 3)""")
 
 def demand_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing views against listings on offer per city."""
-    return mkt.demand_by_city(latest(spark, tables_dir), read_table(spark, tables_dir, "listing_views"))
+    return mkt.demand_by_city(latest(spark, tables_dir, ["city"]), read_table(spark, tables_dir, "listing_views"))
 
 
 DEMAND_BY_CITY_SQL = with_ctes(LATEST_CTE, """
@@ -289,7 +300,7 @@ FROM s LEFT JOIN v ON s.city_key IS NOT DISTINCT FROM v.city_key""")
 
 def top_viewed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most viewed current listings of each city."""
-    return mkt.top_viewed_listings(latest(spark, tables_dir), read_table(spark, tables_dir, "listing_views"))
+    return mkt.top_viewed_listings(latest(spark, tables_dir, ["city"]), read_table(spark, tables_dir, "listing_views"))
 
 
 TOP_VIEWED_LISTINGS_SQL = with_ctes(LATEST_CTE, """
@@ -302,7 +313,7 @@ SELECT city_key, rank::INTEGER AS rank, listing_id, views FROM r WHERE rank <= 1
 
 def value_by_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing valued by the mean rate of comparable other listings, with its basis."""
-    return val.value_by_comparables(latest(spark, tables_dir))
+    return val.value_by_comparables(latest(spark, tables_dir, ["city", "room_type_category", "bedrooms", "rate"]))
 
 
 VALUE_BY_COMPARABLES_SQL = with_ctes(LATEST_CTE, """
@@ -325,7 +336,7 @@ HAVERSINE_SQL = """2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(b.lat::DOU
 
 def nearby_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing: same-bedroom listings within one kilometre and their mean rate."""
-    return val.nearby_comparables(latest(spark, tables_dir))
+    return val.nearby_comparables(latest(spark, tables_dir, ["lat", "lng", "bedrooms", "rate"]))
 
 
 NEARBY_COMPARABLES_SQL = with_ctes(LATEST_CTE, """
@@ -338,7 +349,8 @@ GROUP BY a.listing_id""")
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likely duplicates: listings of one host alike in bedrooms and room type within 50 metres."""
-    return val.duplicate_listings(latest(spark, tables_dir))
+    cols = ["host_id", "lat", "lng", "bedrooms", "room_type_category"]
+    return val.duplicate_listings(latest(spark, tables_dir, cols))
 
 
 DUPLICATE_LISTINGS_SQL = with_ctes(LATEST_CTE, """

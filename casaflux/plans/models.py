@@ -29,7 +29,8 @@ def rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     The held-out fifth (listing ids divisible by five) is never trained on; its median relative
     error is logged and saved beside the fitted model.
     """
-    rows = models.rate_features(latest(spark, tables_dir)).cache()
+    cols = ["rate", "city", "room_type_category", *models.RATE_NUMERIC]
+    rows = models.rate_features(latest(spark, tables_dir, cols)).cache()
     priced = rows.filter(F.col("rate").isNotNull())
     model = models.fit_rate_model(priced.filter(~models.held_out("listing_id")))
     error = models.median_relative_error(models.score_rates(model, priced.filter(models.held_out("listing_id"))))
@@ -53,7 +54,7 @@ def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_geo_clusters(spark: SparkSession, tables_dir: str, listings_per_area: int = 250) -> DataFrame:
     """Market areas: current listings clustered by location, one area per about 250 listings."""
-    current = latest(spark, tables_dir).cache()
+    current = latest(spark, tables_dir, ["city", "lat", "lng"]).cache()
     n = current.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).count()
     k = max(1, min(n, round(n / listings_per_area)))
     return models.geo_clusters(current, k)
