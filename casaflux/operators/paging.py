@@ -112,3 +112,25 @@ def region_coverage(flags: DataFrame, listings: DataFrame, regions: DataFrame, r
         F.when(F.col("_listed"), F.coalesce(F.col("_missing"), F.lit(0))).alias("missing_offsets"),
         F.when(F.col("expected").isNotNull(), listings_n >= (1 - tolerance) * F.col("expected")).alias("complete"))
 
+
+
+def region_recrawl_plan(flags: DataFrame, regions: DataFrame, runs: list[str], page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per run and listed region, the expected offsets to fetch again, with the reason.
+
+    An expected offset is kept when the run has no page there ('missing'), or a page that
+    failed ('failed'), came back empty ('empty') or could not be read ('unparsable'). Offsets
+    after the first page that said there is no next page are not expected.
+    """
+    group = ["run_id", "region"]
+    if not runs:
+        return flags.limit(0).select(*group, "items_offset", F.lit(None).cast("string").alias("reason"))
+    expected = expected_pages(regions, page_size).select(
+        F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_id"), "region", "items_offset")
+    stops = (flags.filter(F.col("has_next_page") == F.lit(False)).groupBy(*group)
+             .agg(F.min("items_offset").alias("_stop")))
+    pages = flags.select(*group, "items_offset", "status", "failed", "valid")
+    joined = (expected.join(stops, group, "left").filter(F.col("_stop").isNull() | (F.col("items_offset") <= F.col("_stop")))
+              .join(pages, [*group, "items_offset"], "left"))
+    reason = (F.when(F.col("failed").isNull(), "missing").when(F.col("failed"), "failed")
+              .when(F.col("status") != 200, "empty").when(~F.col("valid"), "unparsable"))
+    return joined.select(*group, "items_offset", reason.alias("reason")).filter(F.col("reason").isNotNull())

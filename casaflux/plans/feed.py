@@ -199,3 +199,23 @@ SELECT page_id,
   coalesce(regexp_matches(html, '(?is)<article\\b[^>]*>.*?<h1\\b[^>]*>(.*?)</h1\\s*>'), false) AS found
 FROM pages"""
 """Valid only for pages with at most one article element (as in the test tables)."""
+
+
+def region_recrawl_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page offsets each run should fetch again for its listed regions, with the reason."""
+    raw = responses(spark, tables_dir)
+    regions = paging.clean_regions(region_lines(spark, tables_dir))
+    return paging.region_recrawl_plan(paging.page_flags(dedupe_responses(raw)), regions, run_order(raw))
+
+
+REGION_RECRAWL_PLAN_SQL = with_ctes(FLAGS_CTE + "," + CLEAN_REGIONS_CTE, """
+WITH runs AS (SELECT DISTINCT run_id FROM responses),
+stops AS (SELECT run_id, region, min(items_offset) AS stop FROM page_next WHERE NOT has_next_page GROUP BY ALL),
+e AS (SELECT runs.run_id, expected.region, expected.items_offset FROM runs CROSS JOIN expected)
+SELECT e.run_id, e.region, e.items_offset,
+  CASE WHEN f.run_id IS NULL THEN 'missing' WHEN f.failed THEN 'failed' WHEN f.status <> 200 THEN 'empty'
+       WHEN NOT f.valid THEN 'unparsable' END AS reason
+FROM e LEFT JOIN stops s ON s.run_id = e.run_id AND s.region = e.region
+LEFT JOIN flags f ON f.run_id = e.run_id AND f.region = e.region AND f.items_offset = e.items_offset
+WHERE (s.stop IS NULL OR e.items_offset <= s.stop)
+  AND (f.run_id IS NULL OR f.failed OR f.status <> 200 OR NOT f.valid)""")

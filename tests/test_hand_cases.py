@@ -157,3 +157,14 @@ def test_first_heading_in_article(spark):
         (3, "<article>none</article><h1>outside</h1>"), (4, None), (5, "")], "page_id long, html string")
     got = [(r.text, r.found) for r in html_first_text(pages).orderBy("page_id").collect()]
     assert got == [("Hi there &amp;", True), ("Outer", True), (None, False), (None, False), (None, False)]
+
+
+def test_recrawl_plan_reasons(spark):
+    ok = '{"explore_tabs":[{"pagination_metadata":{"has_next_page":true},"sections":[]}]}'
+    pages = _pages(spark, [ok, None, "<html>", None], [200, 503, 200, 204])
+    regions = spark.createDataFrame([("x", 251)], "region string, reported_total int")
+    got = {r.items_offset: r.reason for r in paging.region_recrawl_plan(paging.page_flags(pages), regions, ["r"]).collect()}
+    assert got == {50: "failed", 100: "unparsable", 150: "empty", 200: "missing", 250: "missing"}
+    stop = '{"explore_tabs":[{"pagination_metadata":{"has_next_page":false}}]}'
+    stopped = _pages(spark, [ok, stop], [200, 200])
+    assert paging.region_recrawl_plan(paging.page_flags(stopped), regions, ["r"]).count() == 0
