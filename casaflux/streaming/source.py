@@ -13,10 +13,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the Parquet files of a folder (or one file) as they appear, with a fixed schema.
 
-    A single file is streamed by watching its folder with a file-name filter.
+    A backlog is taken at most `max_files_per_trigger` files per micro-batch, so batch size
+    stays bounded however much has accumulated. A single file is streamed by watching its
+    folder with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
