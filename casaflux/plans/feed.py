@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from casaflux.operators import health, paging
 from casaflux.operators import pages as pages_ops
 from casaflux.operators.common import run_order
-from casaflux.operators.flatten import flatten_pages
 from casaflux.operators import responses as resp_ops
 from casaflux.operators.responses import dedupe_responses
-from casaflux.plans.crawl import responses
+from casaflux.plans.crawl import flattened, responses
 from casaflux.plans.sql import DEDUPED_CTE, FLATTENED_CTE, VALID_DOC, with_ctes
-from casaflux.sources.tables import read_table, with_stored_order
+from casaflux.sinks.derived import code_digest, derived_table
+from casaflux.sources import tables
+from casaflux.sources.tables import read_table, table_path, with_stored_order
 
 
 def region_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +62,23 @@ expected AS (
 EXPECTED_PAGES_SQL = with_ctes(CLEAN_REGIONS_CTE, "SELECT * FROM expected")
 
 
+PAGE_FLAGS_CODE = code_digest(paging, resp_ops, tables)
+"""Identifies the logic behind the derived page-flags table."""
+
+
+def _write_flags(df: DataFrame, path: str) -> None:
+    df.write.parquet(path)
+
+
+def _read_flags(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def page_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return paging.page_flags(dedupe_responses(responses(spark, tables_dir)))
+    """One slim row per page key (failure, validity, items, paging flag), derived once per input."""
+    return derived_table(spark, "page_flags", table_path(tables_dir, "responses"),
+                         lambda: paging.page_flags(dedupe_responses(responses(spark, tables_dir))),
+                         _write_flags, _read_flags, code=PAGE_FLAGS_CODE)
 
 
 def truncate_at_last_page(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +106,8 @@ page_next AS (
 
 def page_has_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The has-next-page flag of every valid 200 page, one per page key."""
-    return resp_ops.page_has_next(dedupe_responses(responses(spark, tables_dir)))
+    return (page_flags(spark, tables_dir).filter("valid")
+            .select("run_id", "region", "items_offset", "has_next_page"))
 
 
 PAGE_HAS_NEXT_SQL = with_ctes(FLAGS_CTE, "SELECT * FROM page_next")
@@ -120,8 +137,7 @@ FROM s LEFT JOIN g ON s.run_id = g.run_id AND s.region = g.region""")
 
 def failure_rate_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's cumulative failure percentage and tier per 15-minute interval."""
-    raw = responses(spark, tables_dir)
-    return health.failure_rate_tiers(raw, flatten_pages(dedupe_responses(raw)))
+    return health.failure_rate_tiers(responses(spark, tables_dir), flattened(spark, tables_dir))
 
 
 FAILURE_RATE_TIERS_SQL = with_ctes(FLATTENED_CTE, """
@@ -144,10 +160,9 @@ FROM t""")
 def region_coverage(spark: SparkSession, tables_dir: str, tolerance: float = 0.1) -> DataFrame:
     """Per run and region: pages, listings, expected total, missing offsets and completeness."""
     raw = responses(spark, tables_dir)
-    pages = dedupe_responses(raw)
     regions = paging.clean_regions(region_lines(spark, tables_dir))
-    return paging.region_coverage(paging.page_flags(pages), flatten_pages(pages), regions,
-                                  run_order(raw), tolerance)
+    return paging.region_coverage(page_flags(spark, tables_dir), flattened(spark, tables_dir), regions,
+                                  run_order(raw.select("run_id")), tolerance)
 
 
 REGION_COVERAGE_SQL = with_ctes(FLATTENED_CTE + "," + CLEAN_REGIONS_CTE, """
@@ -169,8 +184,7 @@ LEFT JOIN clean_regions c ON c.region = k.region LEFT JOIN miss m ON m.run_id =
 
 def crawl_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests by outcome, unusable bodies, regions, listing rows and fetch span of each run."""
-    raw = responses(spark, tables_dir)
-    return health.crawl_run_summary(raw, flatten_pages(dedupe_responses(raw)))
+    return health.crawl_run_summary(responses(spark, tables_dir), flattened(spark, tables_dir))
 
 
 CRAWL_RUN_SUMMARY_SQL = with_ctes(FLATTENED_CTE, """
@@ -205,7 +219,7 @@ def region_recrawl_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page offsets each run should fetch again for its listed regions, with the reason."""
     raw = responses(spark, tables_dir)
     regions = paging.clean_regions(region_lines(spark, tables_dir))
-    return paging.region_recrawl_plan(paging.page_flags(dedupe_responses(raw)), regions, run_order(raw))
+    return paging.region_recrawl_plan(page_flags(spark, tables_dir), regions, run_order(raw.select("run_id")))
 
 
 REGION_RECRAWL_PLAN_SQL = with_ctes(FLAGS_CTE + "," + CLEAN_REGIONS_CTE, """
