@@ -1,6 +1,6 @@
 """Fixed vocabularies of the crawl and of the classified-ad feeds.
 
-These values are part of the data contract with the portals and must stay exactly as written.
+The portals send and expect exactly these values, so they must stay exactly as written.
 """
 
 from __future__ import annotations
