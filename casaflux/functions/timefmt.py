@@ -16,3 +16,12 @@ def utc_wall_clock(c: str | Column) -> Column:
 def utc_text(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """An instant written in UTC with a datetime pattern."""
     return F.date_format(utc_wall_clock(c), pattern)
+
+
+RUN_STAMP_PATTERN = "yyyy-MM-dd_HH-mm-ss"
+"""Pattern of a crawl run's stamp, which names the run's output folders."""
+
+
+def run_stamp(c: str | Column) -> Column:
+    """The stamp of a run started at the given instant, in UTC."""
+    return utc_text(c, RUN_STAMP_PATTERN)

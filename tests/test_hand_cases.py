@@ -168,3 +168,14 @@ def test_recrawl_plan_reasons(spark):
     stop = '{"explore_tabs":[{"pagination_metadata":{"has_next_page":false}}]}'
     stopped = _pages(spark, [ok, stop], [200, 200])
     assert paging.region_recrawl_plan(paging.page_flags(stopped), regions, ["r"]).count() == 0
+
+
+def test_run_stamp(spark):
+    from casaflux.functions.timefmt import run_stamp
+    df = spark.createDataFrame([(dt.datetime(2026, 9, 3, 1, 30, 12, 999999),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        assert df.select(run_stamp("t")).first()[0] == "2026-09-03_01-30-12"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
