@@ -10,7 +10,6 @@ from casaflux.operators import valuation as val
 from casaflux.operators.common import run_order
 from casaflux.plans.crawl import flattened
 from casaflux.plans.sql import FLATTENED_CTE, LATEST_CTE, with_ctes
-from casaflux.sinks.listings_table import read_listings_table, write_listings_table
 from casaflux.sinks.versioned import read_latest_version, write_new_version
 from casaflux.sources.tables import read_table
 from casaflux.storage import shared_folder
@@ -126,17 +125,13 @@ FROM s""")
 def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the crawl runs one by one, in run order, into a current-listings table.
 
-    The listing rows are written once as the run-partitioned listings table; each merge reads
-    one run's partition, merges it into the latest version of the current table and writes the
-    result as the next version. Merges keep maxima and set unions only, so merging a run again
-    changes nothing.
+    Each merge reads one run's partition of the run-partitioned listings table, merges it into
+    the latest version of the current table and writes the result as the next version. Merges
+    keep maxima and set unions only, so merging a run again changes nothing.
     """
-    listings_path = shared_folder(spark, "listings")
-    write_listings_table(flattened(spark, tables_dir), listings_path)
-    listings = read_listings_table(spark, listings_path)
+    listings = flattened(spark, tables_dir)
     table = shared_folder(spark, "current_listings")
-    runs = run_order(listings)
-    for run in runs:
+    for run in run_order(listings):
         current = read_latest_version(spark, table, missing_ok=True)
         merged = lst.merge_current_listings(current, listings.filter(F.col("run_id") == run))
         write_new_version(merged, table)
