@@ -59,3 +59,38 @@ def test_failure_windows_emit_each_window_once(spark, odd):
     raw = read_responses(spark, table_path(odd, "responses")).dropDuplicates()
     total = raw.filter(F.col("status").isNull() | (F.col("status") >= 400)).count()
     assert got.agg(F.sum("failures")).first()[0] == total
+
+
+
+def test_view_counts_restart_and_late_rows(spark):
+    import datetime as dt
+    from casaflux.streaming.source import VIEWS_SCHEMA
+    folder = tempfile.mkdtemp(prefix="run-views-", dir="/tmp")
+    base = dt.datetime(2026, 9, 1, 10, 0)
+    # Views made up for the test, in three files of arrival order; the last file holds one view
+    # two hours behind the newest view already seen.
+    files = [[(1, 7, base + dt.timedelta(minutes=5)), (2, 7, base + dt.timedelta(minutes=50))],
+             [(3, 8, base + dt.timedelta(hours=2, minutes=10)), (4, 7, base + dt.timedelta(hours=3))],
+             [(5, 8, base + dt.timedelta(hours=3, minutes=20)), (6, 7, base + dt.timedelta(hours=1, minutes=1))]]
+    for i, rows in enumerate(files):
+        (spark.createDataFrame([(v, lid, t, "web", "s1") for v, lid, t in rows], VIEWS_SCHEMA)
+         .coalesce(1).write.parquet(f"{folder}/part{i}"))
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp") + "/counts"
+    ckpt = tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp")
+
+    def stream():
+        return (spark.readStream.schema(VIEWS_SCHEMA).option("maxFilesPerTrigger", "1")
+                .parquet(f"{folder}/part*"))
+
+    query = (jobs.view_count_stream(stream()).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(processingTime="1 second").start())
+    while not query.recentProgress:
+        query.awaitTermination(1)
+    query.stop()
+    jobs.run_to_files(jobs.view_count_stream(stream()), out, ckpt)
+    rows = spark.read.parquet(out).collect()
+    got = {(r.listing_id, r.window_start): r.views for r in rows}
+    assert len(got) == len(rows)
+    assert got[(7, base)] == 2 and got[(8, base + dt.timedelta(hours=2))] == 1
+    assert got.get((7, base + dt.timedelta(hours=1)), 1) == 1
+    assert (7, base + dt.timedelta(hours=3)) not in got and (8, base + dt.timedelta(hours=3)) not in got
