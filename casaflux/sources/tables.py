@@ -34,21 +34,23 @@ def with_stored_order(df: DataFrame, column: str = "line_no") -> DataFrame:
     """Number the rows of a file scan 0, 1, 2, ... in stored order: by file, then by position.
 
     A scan reads each file split in order, so a row's place is the number of rows in earlier
-    splits plus its place within its own split. Only one small row per split reaches the driver
-    (as Spark's own zipWithIndex does), however large the files are.
+    splits plus its place within its own split. One small row per split (file, start, first
+    row id, count) reaches the driver, as with Spark's own zipWithIndex; the per-split offsets
+    go back as a small table joined on the split, never as literals in the plan.
     """
+    spark = df.sparkSession
     meta = df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_mid"))
     splits = (meta.groupBy("_file", "_block")
               .agg(F.min("_mid").alias("first"), F.count(F.lit(1)).alias("n")).collect())
-    shift, total = [], 0
+    offsets, total = [], 0
     for row in sorted(splits, key=lambda r: (r["_file"], r["_block"])):
-        shift.extend([F.lit(f"{row['_file']}|{row['_block']}"), F.lit(total - row["first"])])
+        offsets.append((row["_file"], row["_block"], total - row["first"]))
         total += row["n"]
-    split_id = F.concat_ws("|", F.col("_file"), F.col("_block").cast("string"))
-    number = (F.create_map(*shift)[split_id] + F.col("_mid")) if shift else F.col("_mid")
-    return meta.withColumn(column, number.cast("long")).drop("_file", "_block", "_mid")
+    shifts = spark.createDataFrame(offsets, "_file string, _block long, _shift long")
+    numbered = meta.join(shifts, ["_file", "_block"]).withColumn(column, (F.col("_shift") + F.col("_mid")).cast("long"))
+    return numbered.drop("_file", "_block", "_mid", "_shift")
 
 
 def read_region_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -123,3 +123,21 @@ def test_batch_sizes_and_delivery_flags(spark, odd):
     from tests.oracle import assert_same
     got = outputs.deliver_listing_batches(spark, odd).select("run_id", "region", "batch_no", "n", "delivered")
     assert_same(got, odd, outputs.BATCH_SIZES_SQL)
+
+
+def test_stored_order_across_files(spark):
+    from casaflux.sources.tables import read_region_lines, with_stored_order
+    folder = _scratch()
+    rows = [(f"r{i:03d}",) for i in range(300)]
+    spark.createDataFrame(rows, "region string").coalesce(1).repartition(3).sortWithinPartitions("region") \
+        .write.parquet(folder + "/t")
+    df = with_stored_order(spark.read.parquet(folder + "/t"))
+    files = sorted(glob.glob(folder + "/t/part-*.parquet"))
+    import pyarrow.parquet as pq
+    want = [v for f in files for v in pq.read_table(f).column("region").to_pylist()]
+    got = [r.region for r in df.orderBy("line_no").collect()]
+    assert got == want and [r.line_no for r in df.orderBy("line_no").collect()] == list(range(300))
+    with open(folder + "/regions.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("Valmorera\r\n\r\nA Coruña\nValmorera\n")
+    lines = [(r.line_no, r.region) for r in read_region_lines(spark, folder + "/regions.txt").orderBy("line_no").collect()]
+    assert lines == [(0, "Valmorera\r"), (1, "\r"), (2, "A Coruña"), (3, "Valmorera")]
