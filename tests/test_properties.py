@@ -40,3 +40,32 @@ def test_batching_loses_and_repeats_nothing(spark, sizes, parts):
         mine = sorted((r.batch_no, r.pos, r.listing_id) for r in numbered if r.region == region)
         assert [b * 100 + p for b, p, _ in mine] == list(range(n))
         assert [lid for _, _, lid in mine] == list(range(n))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.floats(-0.02, 0.02), st.floats(-0.02, 0.02), st.integers(1, 2)),
+                min_size=2, max_size=60),
+       st.sampled_from([(40.0, -3.0), (0.0, 179.99), (-33.9, 151.2)]))
+def test_pairs_within_match_brute_force(spark, offsets, centre):
+    import math
+    from decimal import Decimal
+    from casaflux.functions.geo import EARTH_RADIUS_M
+    from casaflux.operators.valuation import pairs_within
+    lat0, lng0 = centre
+    pts = []
+    for i, (dlat, dlng, beds) in enumerate(offsets):
+        lng = lng0 + dlng
+        lng = lng - 360 if lng > 180 else lng
+        pts.append((i, Decimal(f"{lat0 + dlat:.7f}"), Decimal(f"{lng:.7f}"), beds))
+    df = spark.createDataFrame(pts, "listing_id long, lat decimal(10,7), lng decimal(10,7), bedrooms int")
+    got = {tuple(sorted((r.a_listing_id, r.b_listing_id))) for r in pairs_within(df, 500.0, ["bedrooms"], []).collect()}
+
+    def dist(p, q):
+        p1, p2 = math.radians(float(p[1])), math.radians(float(q[1]))
+        dl = math.radians(float(q[2]) - float(p[2]))
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(a)))
+
+    want = {(p[0], q[0]) for p in pts for q in pts if p[0] < q[0] and p[3] == q[3] and dist(p, q) <= 500.0}
+    edge = {(p[0], q[0]) for p in pts for q in pts if p[0] < q[0] and abs(dist(p, q) - 500.0) < 1e-3}
+    assert got - edge == want - edge
