@@ -141,3 +141,12 @@ def test_stored_order_across_files(spark):
         fh.write("Valmorera\r\n\r\nA Coruña\nValmorera\n")
     lines = [(r.line_no, r.region) for r in read_region_lines(spark, folder + "/regions.txt").orderBy("line_no").collect()]
     assert lines == [(0, "Valmorera\r"), (1, "\r"), (2, "A Coruña"), (3, "Valmorera")]
+
+
+def test_json_lines_responses_flatten_like_parquet(spark, odd):
+    from casaflux.sources.tables import read_responses, table_path
+    folder = _scratch() + "/responses_json"
+    raw = read_responses(spark, table_path(odd, "responses"))
+    raw.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
+    from_json_lines = read_responses(spark, folder, fmt="json")
+    assert_same_rows(rows_of_spark(flatten_responses(from_json_lines)), rows_of_spark(flatten_responses(raw)))
