@@ -94,3 +94,31 @@ def test_view_counts_restart_and_late_rows(spark):
     assert got[(7, base)] == 2 and got[(8, base + dt.timedelta(hours=2))] == 1
     assert got.get((7, base + dt.timedelta(hours=1)), 1) == 1
     assert (7, base + dt.timedelta(hours=3)) not in got and (8, base + dt.timedelta(hours=3)) not in got
+
+
+def test_region_progress_resumes_from_checkpoint(spark, odd):
+    source = _split_source(spark, odd, parts=3)
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp") + "/progress"
+    ckpt = tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp")
+
+    def progress():
+        return jobs.region_progress_stream(read_parquet_stream(spark, source, RESPONSES, max_files_per_trigger=1))
+
+    def write_batch(batch, batch_id):
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
+
+    query = (progress().writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", ckpt).trigger(processingTime="1 second").start())
+    while not query.recentProgress:
+        query.awaitTermination(1)
+    query.stop()
+    jobs.run_changelog(progress(), out, ckpt)
+    got = jobs.read_changelog(spark, out, ["run_id", "region"])
+    raw = read_responses(spark, source).dropDuplicates()
+    want = raw.groupBy("run_id", "region").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").isNull() | (F.col("status") >= 400)).alias("failures"),
+        F.max("fetched_at").alias("last_fetched_at"))
+    assert_same_rows(rows_of_spark(got.select("run_id", "region", "requests", "failures", "last_fetched_at")),
+                     rows_of_spark(want))
