@@ -6,6 +6,7 @@ from casaflux.plans import classifieds, feed, listings
 
 
 def test_market_summary_reads_only_its_columns(spark, odd):
+    spark.catalog.clearCache()
     plan = listings.market_summary(spark, odd)._jdf.queryExecution().sparkPlan().toString()
     assert "preview_amenities" not in plan and "host_thumbnail_url" not in plan
 
