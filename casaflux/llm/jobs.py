@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from casaflux.llm import packing, records
+from casaflux.llm import mixing, packing, quality, records
 from casaflux.llm.common import documents
 from casaflux.llm.tokens import vocabulary_path
 from casaflux.storage import shared_folder
@@ -20,3 +20,14 @@ def token_records(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens: one row per piece of a document."""
     return packing.pack_documents(documents(spark, tables), vocabulary_path())
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge every document by learnt rule votes."""
+    return quality.judge(documents(spark, tables))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Mix all sources to weights 3, 1, 2 over 150% of all words: what each document contributes."""
+    mixed = mixing.mix(documents(spark, tables))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
