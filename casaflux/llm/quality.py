@@ -82,7 +82,7 @@ def rules() -> dict[str, Column]:
         "symbols": against(ratio("n_symbols") > 0.2),
         "marks": against(ratio("n_marks") > 0.2),
         "capitals": against(capitals > 0.4),
-        "repeated_lines": against(F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
+        "repeated_lines": against((F.col("n_dup_lines") > 0.3 * F.col("n_lines")) & (F.col("n_dup_lines") > 2)),
         "repeated_words": against(ratio("n_repeat_words") > 0.35),
         "variety": against(F.col("n_distinct") < 1.5 * F.sqrt(words)),
     }
