@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from casaflux.llm.common import stored
 from casaflux.llm.tokens import END_ID, encoder
 
 HEADER = struct.Struct("<QI")
@@ -141,7 +142,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield _batch(rows)
 
-    spread = files.select("file", "base").repartition("file")
+    placed = stored(files.select("file", "base"), "record-files")
+    spread = placed.repartition(max(1, placed.count()), "file")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -28,7 +28,7 @@ class TokenEncoder:
     words kept, `longest` their length.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000, longest: int = 40):
+    def __init__(self, path: str, remembered: int = 500_000, longest: int = 40):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
