@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from casaflux.llm import mixing, packing, quality, records
+from casaflux.llm import chunks, licences, mixing, packing, quality, records
 from casaflux.llm.common import documents
 from casaflux.llm.tokens import vocabulary_path
 from casaflux.storage import shared_folder
@@ -31,3 +31,13 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Mix all sources to weights 3, 1, 2 over 150% of all words: what each document contributes."""
     mixed = mixing.mix(documents(spark, tables))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def edit_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, and tell how alike they are."""
+    return chunks.compare_with_edits(documents(spark, tables))
+
+
+def licence_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the licence notices in every document."""
+    return licences.scan_licences(documents(spark, tables))
