@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from casaflux.llm import chunks, licences, mixing, packing, quality, records
+from casaflux.llm import chunks, language, licences, mixing, packing, quality, records, toxicity
 from casaflux.llm.common import documents
 from casaflux.llm.tokens import vocabulary_path
 from casaflux.storage import shared_folder
@@ -41,3 +41,19 @@ def edit_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def licence_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Find the licence notices in every document."""
     return licences.scan_licences(documents(spark, tables))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity, learnt from the labels outside the held-out fifth."""
+    docs, labels = documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")
+    aside = toxicity.held_out(F.col("doc_id"), 5, 0)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~aside)))
+    return scored.select("doc_id", aside.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Name every document's language, learnt from the documents outside the held-out quarter."""
+    docs = documents(spark, tables)
+    aside = toxicity.held_out(F.col("doc_id"), 4, 2)
+    named = language.identify(docs, language.fit(docs.where(~aside)))
+    return named.select("doc_id", aside.alias("held_out"), "lang_pred", "score")
