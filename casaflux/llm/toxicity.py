@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from casaflux.llm.common import map_batches
 
-LENGTH = 5
+LENGTHS = (5, 9)
 #: High bits of an n-gram's hash that the first look at a text goes by.
 BITS = 20
 
@@ -18,14 +18,14 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """A 32-bit hash for each run of five bytes of the lower-cased text."""
+    """32-bit hashes of the lower-cased text's runs of bytes, of each length."""
     data = np.frombuffer(f" {(text or '').lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
-    places = len(data) - LENGTH + 1
-    rolled = np.zeros(max(0, places), np.uint32)
-    for k in range(LENGTH if places > 0 else 0):
-        rolled *= np.uint32(0x01000193)
-        rolled += data[k: places + k]
-    return rolled * np.uint32(0x9E3779B1)
+    found, rolled = [np.zeros(0, np.uint32)], np.zeros(len(data), np.uint32)
+    for k in range(min(len(data), LENGTHS[-1])):
+        rolled = rolled[: len(data) - k] * np.uint32(0x01000193) + data[k:]
+        if k + 1 in LENGTHS:
+            found.append(rolled * np.uint32(0x9E3779B1))
+    return np.concatenate(found)
 
 
 class Model:
@@ -44,7 +44,7 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def train(rows: list[np.ndarray], toxic: np.ndarray, sure: float = 3.0, features: int = 500,
+def train(rows: list[np.ndarray], toxic: np.ndarray, sure: float = 3.5, features: int = 500,
           rounds: int = 25, penalty: float = 1e-3) -> Model:
     """Fit the classifier to each text's distinct n-grams.
 
