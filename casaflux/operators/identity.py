@@ -24,13 +24,16 @@ def ad_groups(ads: DataFrame) -> DataFrame:
     return by_phone.unionByName(by_name).filter(F.col("grp").isNotNull()).distinct()
 
 
-def connected_components(members: DataFrame, node: str = "ad_id", group: str = "grp",
-                         max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node id connected to the node."""
+def connected_components(members: DataFrame, node: str = "ad_id", group: str = "grp") -> DataFrame:
+    """(node, component) where component is the smallest node id connected to the node.
+
+    Rounds go on until no label changes, so chains of any length are followed to their end.
+    """
     checkpoint_root(members.sparkSession)
     members = members.select(F.col(node).alias("n"), F.col(group).alias("g")).checkpoint()
     labels = members.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         group_min = (members.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")))
         via_groups = members.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("vl"))
         step = (labels.join(via_groups, "n", "left")
@@ -41,8 +44,6 @@ def connected_components(members: DataFrame, node: str = "ad_id", group: str = "
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
