@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from casaflux.llm import chunks, language, licences, mixing, packing, quality, records, toxicity
+from casaflux.llm import chunks, language, licences, mixing, near_duplicates, packing, quality, records, toxicity
 from casaflux.llm.common import documents
 from casaflux.llm.tokens import vocabulary_path
 from casaflux.storage import shared_folder
@@ -57,3 +57,8 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
     aside = toxicity.held_out(F.col("doc_id"), 4, 2)
     named = language.identify(docs, language.fit(docs.where(~aside)))
     return named.select("doc_id", aside.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Put every document into its class of near copies."""
+    return near_duplicates.near_duplicates(documents(spark, tables))
