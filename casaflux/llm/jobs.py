@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from casaflux.llm import chunks, language, licences, mixing, near_duplicates, packing, quality, records, toxicity
+from casaflux.llm import chunks, language, licences, mixing, near_duplicates, packing, personal_data, quality, records, toxicity
 from casaflux.llm.common import documents
 from casaflux.llm.tokens import vocabulary_path
 from casaflux.storage import shared_folder
@@ -62,3 +62,9 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Put every document into its class of near copies."""
     return near_duplicates.near_duplicates(documents(spark, tables))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the personal data in every document."""
+    docs = documents(spark, tables)
+    return personal_data.find_spans(docs, personal_data.fit(docs))

@@ -44,14 +44,17 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, bound(F.sort_array(hashed(words)), covered)).otherwise(0)
 
 
-def features(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text that the rules vote on. A null text has no words."""
+def features(docs: DataFrame, *keep: str) -> DataFrame:
+    """The columns to keep, and the counts over each whole text that the rules vote on.
+
+    A null text has no words.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANKS))
     empty = F.array().cast("array<string>")
     length = lambda without: F.length(text) - F.length(F.translate(text, without, ""))
     base = docs.select(
-        "doc_id",
+        *keep,
         F.length(F.translate(text, BLANKS, "")).alias("word_chars"),
         length(SYMBOLS).alias("n_symbols"),
         length("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
@@ -59,7 +62,7 @@ def features(docs: DataFrame) -> DataFrame:
         F.when(F.length(trimmed) > 0, F.split(trimmed, SPLIT)).otherwise(empty).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0).alias("lines"))
     return base.select(
-        "doc_id", F.size("words").alias("n_words"), "word_chars", "n_symbols", "n_capitals", "n_marks",
+        *keep, F.size("words").alias("n_words"), "word_chars", "n_symbols", "n_capitals", "n_marks",
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), F.size("lines").alias("n_lines"),
         F.size(F.array_distinct("words")).alias("n_distinct"),
         bound(F.col("words"), repeated_words).alias("n_repeat_words"))
@@ -117,25 +120,45 @@ def vote_weights(accuracies: list[float]) -> list[float]:
     return [math.log(a / (1 - a)) for a in (min(max(a, 0.001), 0.999) for a in accuracies)]
 
 
-def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Each document's counts, quality probability and verdict.
+def with_votes(docs: DataFrame, *keep: str) -> DataFrame:
+    """The columns to keep, the counts to report, base_failed and each rule's vote.
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    kept and quality. Texts under 50 words or with over half of their words in repeated
-    windows fail at once, as do null and empty texts. The others are kept if their probability
-    of being good reaches the threshold. Repeated rows are judged alike; other columns are
-    ignored; an empty table gives an empty result.
+    Texts under 50 words or with over half of their words in repeated windows fail at once.
     """
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words").cast("long") > 50 * F.col("n_words").cast("long"))
-    voted = stored(features(docs).select(
-        "doc_id", *(F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        failed.alias("base_failed"),
-        *(vote.alias(name) for name, vote in rules().items())), "votes")
+    return features(docs, *keep).select(
+        *keep, *(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
+        *(vote.alias(name) for name, vote in rules().items()))
+
+
+def with_verdict(voted: DataFrame, threshold: float) -> DataFrame:
+    """Learn the rules' accuracies from all rows, and replace the votes by `quality` and `kept`."""
     names = list(rules())
     patterns = [(tuple(row[n] for n in names), row["count"]) for row in voted.groupBy(*names).count().collect()]
     odds = F.lit(0.0)
     for name, weight in zip(names, vote_weights(learn_accuracies(patterns))):
         odds = odds + F.col(name) * F.lit(weight)
     scored = voted.withColumn("quality", 1 / (1 + F.exp(-odds)))
-    kept = ~F.col("base_failed") & (F.col("quality") >= threshold)
-    return scored.withColumn("kept", kept).drop(*names)
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)).drop(*names)
+
+
+def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Each document's counts, quality probability and verdict.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    quality and kept. Null and empty texts fail. Texts that don't fail at once are kept if
+    their probability of being good reaches the threshold. Repeated rows are judged alike;
+    other columns are ignored; an empty table gives an empty result.
+    """
+    return with_verdict(stored(with_votes(docs, "doc_id"), "votes"), threshold)
+
+
+def good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents that `judge` keeps, with their own columns.
+
+    Votes are stored beside the texts that don't fail at once, so each text is counted once.
+    """
+    row = docs.select(F.struct("*").alias("document"), "text")
+    voted = stored(with_votes(row, "document"), "votes")
+    return with_verdict(voted, threshold).where("kept").select("document.*")
