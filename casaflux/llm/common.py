@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from casaflux.storage import shared_folder
 
@@ -44,3 +44,16 @@ def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable[[dict[s
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def sample_of_each(df: DataFrame, key: str, most: int) -> DataFrame:
+    """At most `most` rows of each `key`, those with the smallest hashes of `doc_id`.
+
+    Keys are few and may hold any share of all rows. Rows are counted first, and a bound on
+    the hash lets about four times the wanted number through, so the ranking stays small.
+    """
+    counts = df.groupBy(F.col(key).alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    near = df.join(F.broadcast(counts), F.col(key) == F.col("_of")).where(place * F.col("_n") <= 4 * most + 100)
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return near.withColumn("_rank", rank).where(F.col("_rank") <= most).drop("_of", "_n", "_rank")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from casaflux.llm.common import map_batches
+from casaflux.llm.common import map_batches, sample_of_each
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -104,13 +104,10 @@ def fit(docs: DataFrame, per_language: int = 600) -> ByteNetwork | None:
     window's place in its text and so the network are the same on every run. None if there is
     nothing to learn from.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    named = sample_of_each(docs.where("lang IS NOT NULL AND doc_id IS NOT NULL"), "lang", per_language)
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW + 1, F.lit(1)).cast("long"))
     excerpt = F.substring("text", place.cast("int") + 1, F.lit(WINDOW))
-    rows = (usable.select("lang", "doc_id", excerpt.alias("excerpt"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
-            .select("lang", "excerpt", "doc_id").collect())
+    rows = named.where(F.col("text").rlike(r"\p{L}")).select("lang", "doc_id", excerpt.alias("excerpt")).collect()
     if not rows:
         return None
     rows.sort(key=lambda row: (row.lang, row.doc_id))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from casaflux.llm.common import map_batches
+from casaflux.llm.common import map_batches, sample_of_each
 
 LENGTHS = (5, 9)
 #: High bits of an n-gram's hash that the first look at a text goes by.
@@ -89,9 +89,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Model:
     `labels` has doc_id and toxic (0 or 1); null ids and labels are left out. The sample is
     the same on every run. Only the distinct n-gram numbers of its texts reach the driver.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).drop("place"))
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
+    sample = sample_of_each(known, "toxic", per_class).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     found = map_batches(texts.select("toxic", "text"), "toxic int, grams binary", lambda: lambda batch: {
         "toxic": batch["toxic"], "grams": [np.unique(ngrams(text)).tobytes() for text in batch["text"]]}).collect()
