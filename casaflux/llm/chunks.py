@@ -64,14 +64,17 @@ def containment(a: dict[str, int], b: dict[str, int]) -> float:
     return sum(min(a[digest], b[digest]) for digest in a.keys() & b.keys()) / larger if larger else 1.0
 
 
-def with_next(docs: DataFrame, block_ids: int = 8192) -> DataFrame:
+def with_next(docs: DataFrame, block_ids: int = 8192, most_blocks: int = 100_000) -> DataFrame:
     """Documents in sorted runs in which each one's follower by doc_id comes right after it.
 
-    Runs hold the ids of one block of `block_ids` numbers. The first document of the next
-    block that isn't empty is added to the end of each run, marked as `borrowed`; the first
-    block follows the last. Only one row per block is ordered as a whole. Equal ids are
-    ordered by text, and null ids come first.
+    Runs hold the ids of one block of `block_ids` numbers, or of more if there would be over
+    `most_blocks` blocks. The first document of the next block that isn't empty is added to
+    the end of each run, marked as `borrowed`; the first block follows the last. One small row
+    per block is ordered as a whole and sent to all tasks. Equal ids are ordered by text, and
+    null ids come first.
     """
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    block_ids = max(block_ids, -(-((high or 0) - (low or 0) + 1) // most_blocks))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     block = F.coalesce(F.floor(F.col("doc_id") / block_ids), F.lit(-(1 << 62)))
     rows = rows.withColumn("block", block)
@@ -79,7 +82,7 @@ def with_next(docs: DataFrame, block_ids: int = 8192) -> DataFrame:
     in_order = Window.orderBy("own")
     wrapped = F.coalesce(F.lag("own").over(in_order), F.max("own").over(Window.partitionBy()))
     firsts = firsts.withColumn("lender_to", wrapped)
-    borrowed = (rows.join(firsts, (F.col("block") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    borrowed = (rows.join(F.broadcast(firsts), (F.col("block") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
                 .select("doc_id", "text", F.col("lender_to").alias("block"), F.lit(True).alias("borrowed")))
     return (rows.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
             .repartition("block").sortWithinPartitions("block", "borrowed", "doc_id", "text"))
