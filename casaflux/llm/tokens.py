@@ -42,8 +42,11 @@ class TokenEncoder:
         others = [byte for byte in range(256) if byte not in printable]
         self.symbols = {byte: 256 + i for i, byte in enumerate(others)}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text has none."""
+    def encode(self, texts: list[str | None], at_once: int = 250) -> list[bytes]:
+        """The ids of each text; a null text has none. Few texts at a time are held as words."""
+        return [ids for i in range(0, len(texts), at_once) for ids in self._encode(texts[i: i + at_once])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [(text or "").replace(" ", "\0 ").split("\0") for text in texts]
         new = set().union(*cut).difference(self.known)
         irregular = {word for word in new if word[-1].isspace() or word[:2].isspace() and len(word) > 1}
