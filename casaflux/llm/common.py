@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from casaflux.storage import shared_folder
 
+ROWS_AT_ONCE = 500
+
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     """The corpus: one row per document with doc_id, text, lang, source and n_chars."""
@@ -30,6 +32,7 @@ def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable[[dict[s
     """Run a Python function over batches of rows, given and returned as lists by column name.
 
     `start` runs once per task and returns that function, so a model or tokenizer loads once.
+    The function gets at most `ROWS_AT_ONCE` rows, so that few texts are held as Python objects.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -39,8 +42,8 @@ def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable[[dict[s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
         for batch in batches:
-            if batch.num_rows:
-                out = function(batch.to_pydict())
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                out = function(batch.slice(at, ROWS_AT_ONCE).to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)

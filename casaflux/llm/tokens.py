@@ -28,7 +28,7 @@ class TokenEncoder:
     words kept, `longest` their length.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000, longest: int = 40):
+    def __init__(self, path: str, remembered: int = 300_000, longest: int = 40):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,7 +42,7 @@ class TokenEncoder:
         others = [byte for byte in range(256) if byte not in printable]
         self.symbols = {byte: 256 + i for i, byte in enumerate(others)}
 
-    def encode(self, texts: list[str | None], at_once: int = 1000) -> list[bytes]:
+    def encode(self, texts: list[str | None], at_once: int = 500) -> list[bytes]:
         """The ids of each text; a null text has none. Few texts at a time are held as words."""
         return [ids for i in range(0, len(texts), at_once) for ids in self._encode(texts[i: i + at_once])]
 
