@@ -44,6 +44,12 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+def counts_of(grams: np.ndarray, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each n-gram among those found, which are in ascending order; 0 for others."""
+    at = np.minimum(np.searchsorted(found, grams), len(found) - 1)
+    return np.where(found[at] == grams, counts[at], 0)
+
+
 def train(rows: list[np.ndarray], toxic: np.ndarray, sure: float = 3.5, features: int = 500,
           rounds: int = 25, penalty: float = 1e-3) -> Model:
     """Fit the classifier to each text's distinct n-grams.
@@ -56,18 +62,17 @@ def train(rows: list[np.ndarray], toxic: np.ndarray, sure: float = 3.5, features
     share = float(toxic.mean()) if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return Model(np.zeros(0, np.uint32), np.zeros(0), 30 * (2 * share - 1))
-    grams, at = np.unique(np.concatenate(rows), return_inverse=True)
-    text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    with_toxic = np.bincount(at[(toxic == 1)[text]], minlength=len(grams)) + 1.0
-    without = np.bincount(at[(toxic == 0)[text]], minlength=len(grams)) + 1.0
+    sides = [np.unique(np.concatenate([r for r, t in zip(rows, toxic) if t == label]), return_counts=True)
+             for label in (0, 1)]
+    # N-grams in under three texts of either class are never that sure.
+    grams = np.union1d(*(found[counts >= 3] for found, counts in sides))
+    without, with_toxic = (1.0 + counts_of(grams, *side) for side in sides)
     ratio = np.log(with_toxic / (2 + (toxic == 1).sum())) - np.log(without / (2 + (toxic == 0).sum()))
     errors = np.abs(ratio) / np.sqrt(1 / with_toxic + 1 / without)
     telling = np.sort(np.argsort(-errors, kind="stable")[:features])
     telling = telling[errors[telling] > sure]
-    kept = np.isin(at, telling)
-    at, text, ratio = np.searchsorted(telling, at[kept]), text[kept], ratio[telling]
-    values = np.zeros((len(rows), len(telling)), np.float32)
-    values[text, at] = ratio[at]
+    grams, ratio = grams[telling], ratio[telling]
+    values = np.array([np.isin(grams, row) for row in rows]) * ratio
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
     values = np.column_stack([values, np.ones(len(rows))])
     ridge = np.append(np.full(len(telling), penalty), 1e-9)
@@ -80,7 +85,7 @@ def train(rows: list[np.ndarray], toxic: np.ndarray, sure: float = 3.5, features
         w -= move
         if np.abs(move).max() < 1e-6:
             break
-    return Model(grams[telling], w[:-1] * ratio, float(w[-1]))
+    return Model(grams, w[:-1] * ratio, float(w[-1]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Model:
