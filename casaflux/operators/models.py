@@ -1,4 +1,4 @@
-"""Learned models with Spark ML: nightly-rate valuation, review sentiment and market areas.
+"""Learned models with Spark ML: nightly-rate valuation and review sentiment.
 
 Training, scoring and evaluation are distributed Spark ML jobs; only the fitted coefficients
 and a few metric values reach the driver.
@@ -7,15 +7,13 @@ and a few metric values reach the driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, Imputer, OneHotEncoder, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import (HashingTF, IDF, Imputer, OneHotEncoder, RegexTokenizer, SQLTransformer,
+                                StringIndexer, TargetEncoder, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, functions as F
 
-from casaflux.functions.geo import haversine_m, unit_xyz_m
 from casaflux.functions.text import norm_key
 
 RATE_NUMERIC = ["bedrooms", "beds", "bathrooms", "person_capacity", "lat", "lng"]
@@ -34,10 +32,20 @@ def rate_features(latest: DataFrame) -> DataFrame:
 
 
 def fit_rate_model(train: DataFrame, seed: int = 7):
-    """A random forest on the log of the nightly rate (trees are grown in parallel, level by level)."""
+    """A random forest on the log of the nightly rate (trees are grown in parallel, level by level).
+
+    Cities and room types enter as the mean log rate of their training rows, drawn towards the
+    overall mean where rows are few, so any number of cities fits the trees' bins.
+    """
     stages = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in RATE_CATEGORIES]
+    stages.append(TargetEncoder(inputCols=[c + "_ix" for c in RATE_CATEGORIES], labelCol="log_rate",
+                                outputCols=[c + "_mean" for c in RATE_CATEGORIES], targetType="continuous",
+                                smoothing=5.0, handleInvalid="keep"))
+    # The means still carry the labels of their categories, which trees would take for categories.
+    means = ", ".join(f"{c}_mean + 0 AS {c}_level" for c in RATE_CATEGORIES)
+    stages.append(SQLTransformer(statement=f"SELECT *, {means} FROM __THIS__"))
     stages.append(Imputer(inputCols=RATE_NUMERIC, outputCols=[c + "_f" for c in RATE_NUMERIC], strategy="median"))
-    stages.append(VectorAssembler(inputCols=[c + "_ix" for c in RATE_CATEGORIES] + [c + "_f" for c in RATE_NUMERIC],
+    stages.append(VectorAssembler(inputCols=[c + "_level" for c in RATE_CATEGORIES] + [c + "_f" for c in RATE_NUMERIC],
                                   outputCol="features", handleInvalid="keep"))
     stages.append(RandomForestRegressor(featuresCol="features", labelCol="log_rate", numTrees=30, maxDepth=10,
                                         maxBins=64, seed=seed))
@@ -86,33 +94,3 @@ def score_reviews(model, rows: DataFrame) -> DataFrame:
 def accuracy(scored: DataFrame) -> float:
     return scored.filter(F.col("is_positive").isNotNull()).agg(
         F.avg((F.col("predicted") == F.col("is_positive")).cast("double"))).first()[0]
-
-
-def geo_clusters(latest: DataFrame, k: int, seed: int = 11) -> DataFrame:
-    """Market areas: k-means on points of the sphere (so distances are true straight-line ones)."""
-    points = latest.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    x, y, z = unit_xyz_m(F.col("lat"), F.col("lng"))
-    vecs = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(
-        points.select("listing_id", norm_key("city").alias("city_key"), "lat", "lng",
-                      x.alias("x"), y.alias("y"), z.alias("z")))
-    spark = latest.sparkSession
-    if k >= 2:
-        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster_id").fit(vecs)
-        centers = [(i, float(c[0]), float(c[1]), float(c[2])) for i, c in enumerate(model.clusterCenters())]
-        assigned = model.transform(vecs)
-    else:
-        mean = vecs.agg(F.avg("x"), F.avg("y"), F.avg("z")).first()
-        centers = [(0, float(mean[0] or 0.0), float(mean[1] or 0.0), float(mean[2] or 1.0))]
-        assigned = vecs.withColumn("cluster_id", F.lit(0))
-    cdf = spark.createDataFrame(centers, "cluster_id int, cx double, cy double, cz double")
-    r = F.sqrt(F.col("cx") ** 2 + F.col("cy") ** 2 + F.col("cz") ** 2)
-    cdf = cdf.select("cluster_id", F.degrees(F.asin(F.col("cz") / r)).alias("center_lat"),
-                     F.degrees(F.atan2("cy", "cx")).alias("center_lng"))
-    assigned = assigned.select("listing_id", "city_key", "lat", "lng", F.col("cluster_id").cast("int"))
-    sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_listings"))
-    out = assigned.join(F.broadcast(cdf), "cluster_id").join(sizes, "cluster_id")
-    dist = haversine_m(F.col("lat"), F.col("lng"), F.col("center_lat"), F.col("center_lng"))
-    return out.select("listing_id", "city_key", "cluster_id", "center_lat", "center_lng", "cluster_listings",
-                      dist.alias("distance_m"))
-
-

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from casaflux.operators import models
+from casaflux.operators.areas import market_areas
 from casaflux.plans.listings import latest
 from casaflux.sources.tables import read_table
 from casaflux.storage import shared_folder
@@ -52,14 +53,6 @@ def review_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score_reviews(model, reviews).select("review_id", "predicted", "probability")
 
 
-def listing_geo_clusters(spark: SparkSession, tables_dir: str, listings_per_area: int = 250,
-                         max_areas: int = 2000) -> DataFrame:
-    """Market areas: current listings clustered by location, one area per about 250 listings.
-
-    The number of areas is capped by `max_areas`, which also bounds the table of centres that
-    is broadcast to assign listings; every listing is still assigned to an area.
-    """
-    current = latest(spark, tables_dir, ["city", "lat", "lng"]).cache()
-    n = current.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).count()
-    k = max(1, min(n, max_areas, round(n / listings_per_area)))
-    return models.geo_clusters(current, k)
+def listing_geo_clusters(spark: SparkSession, tables_dir: str, listings_per_area: int = 250) -> DataFrame:
+    """Market areas: current listings grouped by location, at most about 250 in each area."""
+    return market_areas(latest(spark, tables_dir, ["city", "lat", "lng"]), listings_per_area)
