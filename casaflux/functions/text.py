@@ -46,8 +46,11 @@ def region_query(c: str | Column) -> Column:
 
 def plain_decimal_text(c: str | Column) -> Column:
     """Decimal in plain notation without trailing fractional zeros or a bare point."""
-    text = col_of(c).cast("string")
-    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    value = col_of(c)
+    # A small decimal's own text may have an exponent; one between 1 and 2 never has.
+    fraction = F.substring((F.abs(value) % 1 + 1).cast("string"), 2, 40)
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.floor(F.abs(value)).cast("string"),
+                    F.regexp_replace(fraction, r"\.?0*$", ""))
 
 
 def comma_decimal_text(c: str | Column) -> Column:

@@ -9,8 +9,8 @@ from casaflux.functions.text import col_of
 
 def utc_wall_clock(c: str | Column) -> Column:
     """The UTC wall-clock time of an instant, as a timestamp without time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              col_of(c).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), epoch)
 
 
 def utc_text(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from casaflux.functions.vocab import EXPORT_COLUMNS, EXPORT_HEADER
 
 CSV_OPTIONS = {
-    "header": "true", "encoding": "UTF-8", "lineSep": "\r\n", "quote": '"', "escape": '"',
+    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
     "emptyValue": "", "nullValue": "", "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-"""Writer options for Excel's CSV dialect: quote only when needed, double embedded quotes."""
+"""Quote only when needed and double embedded quotes. Rows end in a line feed: with a longer
+separator the writer would also put it in place of line feeds inside texts."""
 
 
 def write_listings_csv(rows: DataFrame, path: str, run_column: str = "run_id") -> None:
@@ -27,8 +28,7 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back into the 27 text columns (plus the run folder's stamp)."""
     schema = T.StructType([T.StructField(t, T.StringType()) for t in EXPORT_HEADER]
                           + [T.StructField("run_id", T.StringType())])
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"}
-    raw = spark.read.schema(schema).options(**options).option("multiLine", "true").csv(path)
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
     renamed = raw.select(F.col("run_id").cast("string").alias("run_id"),
                          *[F.col(f"`{t}`").alias(c) for c, t in zip(EXPORT_COLUMNS, EXPORT_HEADER)])
     return renamed.na.fill("", EXPORT_COLUMNS)
