@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from casaflux.functions.phone import contact_key
 from casaflux.functions.text import norm_code
 from casaflux.functions.vocab import AD_KEYS, OPERATIONS, STREET_TYPES, UNIT_TYPES
+from casaflux.operators.responses import is_json_object
 from casaflux.operators.scan import running_max
 
 DAY_MICROS = 86_400_000_000
@@ -69,7 +70,7 @@ def validate_ad_categories(ads: DataFrame) -> DataFrame:
 def audit_ad_keys(ads: DataFrame) -> DataFrame:
     """How often each declared ad key is missing, and each undeclared key present, over all documents."""
     spark: SparkSession = ads.sparkSession
-    keys = ads.select(F.json_object_keys("ad_doc").alias("k")).filter(F.col("k").isNotNull())
+    keys = ads.select(F.when(is_json_object(F.col("ad_doc")), F.json_object_keys("ad_doc")).alias("k")).filter(F.col("k").isNotNull())
     docs = keys.agg(F.count(F.lit(1)).alias("docs"))
     held = keys.select(F.explode(F.array_distinct("k")).alias("key_name")).groupBy("key_name").agg(
         F.count(F.lit(1)).alias("holding"))

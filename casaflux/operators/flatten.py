@@ -9,38 +9,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from casaflux.functions.vocab import EXACT_KEY_RULES, KEY_PATTERN_RULES
-from casaflux.operators.responses import (dedupe_responses, ends_as_object, is_search_document,
-                                          parse_document)
-from casaflux.schemas import ITEM_KEY, LISTINGS_TABLE_COLUMNS, RESPONSE_KEY
+from casaflux.operators.responses import dedupe_responses, is_search_document, parse_document
+from casaflux.schemas import ITEM_KEY, LISTING_COLUMNS, LISTING_FIELDS, LISTINGS_TABLE_COLUMNS, RESPONSE_KEY
 
 PAGE_LINEAGE = RESPONSE_KEY + ["fetched_at"]
 
 
+def value_of_kind(value: Column, kind: T.DataType) -> Column:
+    """A JSON value as text or decimal, null when it was sent as another kind of value."""
+    sent = F.schema_of_variant(value)
+    fits = sent == "STRING" if isinstance(kind, T.StringType) else ~sent.isin("STRING", "BOOLEAN")
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+
+
 def listing_fields(item: Column) -> list[Column]:
-    listing, quote = item["listing"], item["pricing_quote"]
+    """The typed listing columns of an item; values of the wrong kind become null."""
+    kinds = dict(LISTING_FIELDS)
+    return [(value_of_kind(value, kinds[name]) if isinstance(kinds[name], (T.StringType, T.DecimalType)) else value)
+            .alias(name) for name, value in _listing_values(item).items()]
 
-    def same_name(name: str) -> Column:
-        return listing[name].alias(name)
-
-    return [
-        listing["id"].alias("listing_id"),
-        same_name("room_and_property_type"), same_name("room_type_category"),
-        same_name("room_type"), same_name("space_type"), same_name("person_capacity"),
-        same_name("guest_label"), same_name("preview_amenities"), same_name("bedrooms"),
-        same_name("beds"), same_name("bathrooms"), same_name("bathroom_label"),
-        quote["rate_type"].alias("rate_type"),
-        quote["rate"]["amount"].alias("rate"),
-        quote["rate_with_service_fee"]["amount"].alias("rate_with_fee"),
-        quote["weekly_price_factor"].alias("weekly_factor"),
-        quote["monthly_price_factor"].alias("monthly_factor"),
-        same_name("lat"), same_name("lng"),
-        listing["localized_neighborhood"].alias("neighborhood"),
-        listing["localized_city"].alias("city"),
-        same_name("public_address"),
-        listing["user"]["first_name"].alias("host_name"),
-        listing["user"]["id"].alias("host_id"),
-        same_name("host_thumbnail_url"),
-    ]
+
+def _listing_values(item: Column) -> dict[str, Column]:
+    listing, quote = item["listing"], item["pricing_quote"]
+    elsewhere = {
+        "listing_id": listing["id"],
+        "rate_type": quote["rate_type"],
+        "rate": quote["rate"]["amount"],
+        "rate_with_fee": quote["rate_with_service_fee"]["amount"],
+        "weekly_factor": quote["weekly_price_factor"],
+        "monthly_factor": quote["monthly_price_factor"],
+        "neighborhood": listing["localized_neighborhood"],
+        "city": listing["localized_city"],
+        "host_name": listing["user"]["first_name"],
+        "host_id": listing["user"]["id"],
+    }
+    return {name: elsewhere[name] if name in elsewhere else listing[name] for name in LISTING_COLUMNS}
 
 
 def explode_items(docs: DataFrame, tabs: Column, keep: list[str]) -> DataFrame:
@@ -55,8 +58,8 @@ def explode_items(docs: DataFrame, tabs: Column, keep: list[str]) -> DataFrame:
 def valid_documents(pages: DataFrame) -> DataFrame:
     """200 pages whose body is a usable search document, with the parsed document."""
     parsed = (pages.filter(F.col("status") == 200)
-              .select(*PAGE_LINEAGE, "body", parse_document(F.col("body")).alias("doc")))
-    return parsed.filter(is_search_document(F.col("body"), F.col("doc"))).drop("body")
+              .select(*PAGE_LINEAGE, parse_document(F.col("body")).alias("doc")))
+    return parsed.filter(is_search_document(F.col("doc")))
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     The body is parsed once, straight into the first explode: a body that is not a usable
     document has no tabs and so yields no rows, and no filter needs the parsed value.
     """
-    ok = pages.filter((F.col("status") == 200) & ends_as_object(F.col("body")))
+    ok = pages.filter(F.col("status") == 200)
     tabs = parse_document(F.col("body"))["explore_tabs"]
     items = explode_items(ok, tabs, PAGE_LINEAGE)
     return items.select(*PAGE_LINEAGE, "tab_pos", "section_pos", "item_pos",
@@ -76,7 +79,7 @@ def unparsable_pages(pages: DataFrame) -> DataFrame:
     """200 pages whose body is not a usable search document."""
     parsed = pages.filter(F.col("status") == 200).select(
         *PAGE_LINEAGE, "body", parse_document(F.col("body")).alias("doc"))
-    return (parsed.filter(~is_search_document(F.col("body"), F.col("doc")))
+    return (parsed.filter(~is_search_document(F.col("doc")))
             .select(*PAGE_LINEAGE, F.length("body").alias("body_chars")))
 
 
@@ -97,10 +100,8 @@ _RAW_BODY = T.StructType([T.StructField("explore_tabs", T.ArrayType(T.StructType
 
 def listing_objects(pages: DataFrame) -> DataFrame:
     """Every item of the valid 200 pages with its listing object as an ordered map of texts."""
-    ok = pages.filter((F.col("status") == 200) & ends_as_object(F.col("body"))).select(
-        *PAGE_LINEAGE, "body", parse_document(F.col("body"))["explore_tabs"].isNotNull().alias("_valid"))
-    raw_tabs = F.when(F.col("_valid"), F.from_json("body", _RAW_BODY)["explore_tabs"])
-    items = explode_items(ok, raw_tabs, PAGE_LINEAGE)
+    ok = pages.filter(F.col("status") == 200)
+    items = explode_items(ok, parse_document(F.col("body"), _RAW_BODY)["explore_tabs"], PAGE_LINEAGE)
     return items.select(*PAGE_LINEAGE, "tab_pos", "section_pos", "item_pos",
                         F.col("item")["listing"].alias("listing"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from casaflux.operators.responses import is_blank, is_failure, is_json_value, is_search_document, outcome, parse_document
+from casaflux.operators.responses import is_failure, is_search_document, outcome, parse_document
 
 CUTS = (0.01, 0.04)
 """Failure percentages below which a feed is in tier 1, and tier 2."""
@@ -48,8 +48,7 @@ def failure_rate_tiers(responses: DataFrame, listings: DataFrame, every: str = "
 def crawl_run_summary(responses: DataFrame, listings: DataFrame) -> DataFrame:
     """Requests by outcome, unusable bodies, regions, listing rows and fetch span of each run."""
     doc = parse_document(F.col("body"))
-    bad_body = (F.col("status") == 200) & (is_blank(F.col("body")) | ~is_json_value(F.col("body"))
-                                           | ~is_search_document(F.col("body"), doc))
+    bad_body = (F.col("status") == 200) & ~is_search_document(doc)
     kinds = responses.select("run_id", "region", "fetched_at", outcome(F.col("status")).alias("o"),
                              bad_body.alias("bad"))
     req = kinds.groupBy("run_id").agg(

@@ -4,34 +4,39 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def html_first_text(pages: DataFrame, container: str = "article", tag: str = "h1") -> DataFrame:
     """First `tag` element lying inside a `container` element, its text without inner tags.
 
-    The page is split at every opening and closing container tag; a running depth over the
-    pieces tells which lie inside a container, nested ones included, and the first such piece
-    holding the tag gives the text. Tag names match in any case; character references are left
-    as written.
+    Comments are removed. The page is then split before every container tag and every opening
+    `tag`; a running depth over the pieces finds the first opening `tag` inside a container, and
+    its content runs to the next closing `tag`, across any containers in between. Tag names
+    match in any case; character references are left as written.
     """
     c, t = re.escape(container), re.escape(tag)
-    pieces = F.split(F.coalesce("html", F.lit("")), rf"(?i)(?=<{c}\b)|(?=</{c}\s*>)")
-    opens, closes = rf"(?i)^<{c}\b", rf"(?i)^</{c}\s*>"
-
-    def step(acc, piece):
-        depth = acc["depth"] + F.when(F.regexp_like(piece, F.lit(opens)), 1) \
-            .when(F.regexp_like(piece, F.lit(closes)), -1).otherwise(0)
-        depth = F.greatest(depth, F.lit(0))
-        return F.struct(depth.alias("depth"), F.array_append(acc["depths"], depth).alias("depths"))
-
-    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<int>").alias("depths"))
-    depths = F.aggregate(pieces, start, step)["depths"]
-    element = rf"(?is)<{t}\b[^>]*>(.*?)</{t}\s*>"
-    inside = F.filter(F.arrays_zip(pieces.alias("p"), depths.alias("d")),
-                      lambda x: (x["d"] > 0) & F.regexp_like(x["p"], F.lit(element)))
-    first = F.try_element_at(inside, F.lit(1))["p"]
-    raw = F.regexp_extract(first, element, 1)
-    text = F.regexp_replace(F.regexp_replace(raw, r"(?s)<[^>]*>", ""), r"(?U)^\s+|\s+$", "")
-    found = F.coalesce(F.size(inside) > 0, F.lit(False))
-    return pages.select("page_id", F.when(found, text).alias("text"), found.alias("found"))
+    name_end = r"(?=[\s/>])"
+    opens, closes, heads = f"<{c}{name_end}", f"</{c}{name_end}", f"<{t}{name_end}"
+    visible = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?s)<!--.*?(-->|$)", "")
+    pieces = F.split(visible, f"(?i)(?={opens}|{closes}|{heads})")
+
+    def begins(piece: Column, pattern: str) -> Column:
+        return F.regexp_like(piece, F.lit(f"(?i)^{pattern}"))
+
+    def step(seen: Column, piece: Column) -> Column:
+        depth = seen["depth"] + F.when(begins(piece, opens), 1).when(begins(piece, closes), -1).otherwise(0)
+        position = seen["position"] + 1
+        is_first = seen["first"].isNull() & (seen["depth"] > 0) & begins(piece, heads)
+        return F.struct(F.greatest(depth, F.lit(0)).alias("depth"), position.alias("position"),
+                        F.when(is_first, position).otherwise(seen["first"]).alias("first"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("position"), F.lit(None).cast("int").alias("first"))
+    first = F.aggregate(pieces, start, step)["first"]
+    rest = F.array_join(F.slice(pieces, first, F.size(pieces)), "")
+    element = rf"(?is)^<{t}{name_end}[^>]*>(.*?)</{t}\s*>"
+    found = F.coalesce(F.regexp_like("rest", F.lit(element)), F.lit(False))
+    inner = F.regexp_replace(F.regexp_extract("rest", element, 1), r"(?s)<[^>]*>", "")
+    text = F.regexp_replace(inner, r"(?U)^\s+|\s+$", "")
+    return (pages.select("page_id", rest.alias("rest"))
+            .select("page_id", F.when(found, text).alias("text"), found.alias("found")))

@@ -42,7 +42,7 @@ def page_flags(pages: DataFrame) -> DataFrame:
     """Slim page rows with failure, validity, item count and paging flag of each page."""
     doc = parse_document(F.col("body"))
     parsed = pages.select(*RESPONSE_KEY, "fetched_at", "status", "body", doc.alias("doc"))
-    valid = (F.col("status") == 200) & is_search_document(F.col("body"), F.col("doc"))
+    valid = (F.col("status") == 200) & is_search_document(F.col("doc"))
     items = document_counts(F.col("doc"))[2]
     return parsed.select(
         *RESPONSE_KEY, "fetched_at", "status", is_failure(F.col("status")).alias("failed"),

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from casaflux.functions.vocab import LISTED_ERROR_CODES
 from casaflux.schemas import BODY, RESPONSE_KEY
 
-# A bare JSON scalar: number, string, true, false or null, with optional surrounding space.
-_JSON_SCALAR = (r'^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
-                r'|"([^"\\]|\\.)*"|true|false|null)\s*$')
-
 
 def is_failure(status: Column) -> Column:
     """A request failed when it has no status or a status of 400 or above."""
@@ -55,39 +51,42 @@ def is_blank(body: Column) -> Column:
     return body.isNull() | (F.regexp_replace(body, r"(?U)\s", "") == "")
 
 
-def _ends_with(body: Column, closing: str) -> Column:
-    return F.regexp_like(body, F.lit("\\" + closing + r"\s*$"))
+def is_json_value(body: Column) -> Column:
+    """Body is one complete JSON value of any kind.
 
+    The JSON parser stops at the end of the first value, so the body is read as an array's only
+    element, and again as the first of two: text that closes the array itself fails one of them.
+    """
+    def elements(after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), body, F.lit(after)))
 
-def is_json_object(body: Column) -> Column:
-    """Body is one complete JSON object (nothing after its closing brace)."""
-    return F.json_object_keys(body).isNotNull() & _ends_with(body, "}")
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
 
 
-def is_json_value(body: Column) -> Column:
-    """Body is one complete JSON value of any kind."""
-    return (is_json_object(body)
-            | (F.json_array_length(body).isNotNull() & _ends_with(body, "]"))
-            | F.regexp_like(body, F.lit(_JSON_SCALAR)))
+def is_json_object(body: Column) -> Column:
+    """Body is one complete JSON object (nothing after its closing brace)."""
+    return F.json_object_keys(body).isNotNull() & is_json_value(body)
 
 
-def parse_document(body: Column) -> Column:
-    """The body as a typed search document (see `casaflux.schemas.BODY`)."""
-    return F.from_json(body, BODY)
+def parse_document(body: Column, schema: T.StructType = BODY) -> Column:
+    """The body as a typed search document, or null unless it is one complete JSON object.
 
+    The JSON parser stops at the end of the first value. The body is therefore read as the first
+    of two array elements; text after its closing brace leaves the second one missing or
+    displaced. Binding the parsed array to a lambda variable keeps it to one parse.
+    """
+    pair = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())]))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_end":1}]')), pair)
 
-def ends_as_object(body: Column) -> Column:
-    """Nothing follows the closing brace (the JSON parser stops at the end of the first value)."""
-    return _ends_with(body, "}")
+    def first_if_whole(both: Column) -> Column:
+        return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == 1), F.get(both, F.lit(0)))
 
+    return F.get(F.transform(F.array(parsed), first_if_whole), F.lit(0))
 
-def is_search_document(body: Column, doc: Column) -> Column:
-    """A usable search document: one JSON object holding an explore_tabs array.
 
-    The typed parse yields no tabs for malformed text, for JSON that is not an object and for
-    an explore_tabs value that is not an array, so only trailing text needs its own check.
-    """
-    return ends_as_object(body) & doc["explore_tabs"].isNotNull()
+def is_search_document(doc: Column) -> Column:
+    """A usable search document: one JSON object holding an explore_tabs array."""
+    return doc["explore_tabs"].isNotNull()
 
 
 def _size0(arr: Column) -> Column:
@@ -112,7 +111,7 @@ def parse_response_bodies(responses: DataFrame) -> DataFrame:
     """For every 200 response: is the body a usable search document, and how big is it."""
     ok = responses.filter(F.col("status") == 200)
     parsed = ok.select(*RESPONSE_KEY, "fetched_at", "body", parse_document(F.col("body")).alias("doc"))
-    valid = is_search_document(F.col("body"), F.col("doc"))
+    valid = is_search_document(F.col("doc"))
     n_tabs, n_sections, n_items = document_counts(F.col("doc"))
     return parsed.select(
         *RESPONSE_KEY, "fetched_at", valid.alias("valid"),
@@ -135,7 +134,7 @@ def page_has_next(pages: DataFrame) -> DataFrame:
     """Paging flag of every valid 200 page; `pages` holds one row per page key."""
     parsed = (pages.filter(F.col("status") == 200)
               .select(*RESPONSE_KEY, "body", parse_document(F.col("body")).alias("doc")))
-    return (parsed.filter(is_search_document(F.col("body"), F.col("doc")))
+    return (parsed.filter(is_search_document(F.col("doc")))
             .select(*RESPONSE_KEY, has_next_page(F.col("doc")).alias("has_next_page")))
 
 
@@ -149,7 +148,7 @@ def quarantine_reason(status: Column, body: Column, doc: Column, kept: Column) -
             .when(status != 200, "empty")
             .when(is_blank(body), "blank_body")
             .when(~is_json_value(body), "not_json")
-            .when(~is_search_document(body, doc), "no_tabs")
+            .when(~is_search_document(doc), "no_tabs")
             .when(~kept, "repeat"))
 
 

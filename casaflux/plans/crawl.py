@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflux import schemas
 from casaflux.operators import flatten as flat_ops
 from casaflux.operators import responses as resp_ops
 from casaflux.plans.sql import DEDUPED_CTE, FLATTENED_CTE, VALID_DOC, with_ctes
-from casaflux.sinks import listings_table
-from casaflux.sinks.derived import code_digest, derived_table
+from casaflux.sinks.derived import derived_table
 from casaflux.sinks.listings_table import read_listings_table, write_listings_table
-from casaflux.sources import tables
 from casaflux.sources.tables import read_responses, table_path
 from casaflux.storage import shared_folder
 
-FLATTEN_CODE = code_digest(flat_ops, resp_ops, schemas, listings_table, tables)
-"""Identifies the flattening logic in the key of the derived listings table."""
+LISTINGS_VERSION = 2
+"""Raise this when flattening gives other rows, so that the derived listings table is built anew."""
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +28,7 @@ def flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     return derived_table(spark, "listings", table_path(tables_dir, "responses"),
                          lambda: flat_ops.flatten_responses(responses(spark, tables_dir)),
-                         write_listings_table, read_listings_table, code=FLATTEN_CODE)
+                         write_listings_table, read_listings_table, version=LISTINGS_VERSION)
 
 
 def classify_response_status(spark: SparkSession, tables_dir: str) -> DataFrame:

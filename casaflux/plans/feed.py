@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from casaflux.operators import health, paging
 from casaflux.operators import pages as pages_ops
 from casaflux.operators.common import run_order
-from casaflux.operators import responses as resp_ops
 from casaflux.operators.responses import dedupe_responses
 from casaflux.plans.crawl import flattened, responses
 from casaflux.plans.sql import DEDUPED_CTE, FLATTENED_CTE, VALID_DOC, with_ctes
-from casaflux.sinks.derived import code_digest, derived_table
-from casaflux.sources import tables
+from casaflux.sinks.derived import derived_table
 from casaflux.sources.tables import read_table, table_path, with_stored_order
 
 
@@ -62,8 +60,8 @@ expected AS (
 EXPECTED_PAGES_SQL = with_ctes(CLEAN_REGIONS_CTE, "SELECT * FROM expected")
 
 
-PAGE_FLAGS_CODE = code_digest(paging, resp_ops, tables)
-"""Identifies the logic behind the derived page-flags table."""
+PAGE_FLAGS_VERSION = 2
+"""Raise this when the checks on pages change, so that the derived page-flags table is built anew."""
 
 
 def _write_flags(df: DataFrame, path: str) -> None:
@@ -78,7 +76,7 @@ def page_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One slim row per page key (failure, validity, items, paging flag), derived once per input."""
     return derived_table(spark, "page_flags", table_path(tables_dir, "responses"),
                          lambda: paging.page_flags(dedupe_responses(responses(spark, tables_dir))),
-                         _write_flags, _read_flags, code=PAGE_FLAGS_CODE)
+                         _write_flags, _read_flags, version=PAGE_FLAGS_VERSION)
 
 
 def truncate_at_last_page(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,18 +174,15 @@ SELECT k.run_id, k.key_name, k.key_name IN (SELECT key_name FROM expected) AS ex
 FROM keys k JOIN items i USING (run_id) LEFT JOIN held h USING (run_id, key_name)""")
 
 
-def flatten_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flatten_new_runs(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Bring a listings table up to date: flatten only runs missing or incomplete in it.
 
-    The job runs twice against one table; the second pass finds every run complete and writes
-    nothing, so the table ends with each run exactly once.
+    `table_path` names the table to continue; without it the job starts a new one.
     """
-    path = shared_folder(spark, "listings")
-    raw = responses(spark, tables_dir)
-    for _ in range(2):
-        written = listings_table.flatten_new_runs(spark, raw, path, flat_ops.flatten_responses)
-        log.info("runs written: %s", written)
-    return listings_table.read_listings_table(spark, path)
+    path = table_path or shared_folder(spark, "listings")
+    written = listings_table.flatten_new_runs(spark, responses(spark, tables_dir), path, flat_ops.flatten_responses)
+    log.info("runs written: %s", written)
+    return listings_table.read_updated_table(spark, path)
 
 
 FLATTEN_NEW_RUNS_SQL = with_ctes(FLATTENED_CTE, "SELECT * FROM flat")

@@ -16,39 +16,40 @@ RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Texts and decimals are read as variants: a typed read would turn 5 into '5' and "40.1" into 40.1.
 _USER = T.StructType([
     T.StructField("id", T.LongType()),
-    T.StructField("first_name", T.StringType()),
+    T.StructField("first_name", T.VariantType()),
 ])
 
 LISTING_OBJECT = T.StructType([
     T.StructField("id", T.LongType()),
-    T.StructField("bathrooms", T.DecimalType(4, 1)),
-    T.StructField("bathroom_label", T.StringType()),
+    T.StructField("bathrooms", T.VariantType()),
+    T.StructField("bathroom_label", T.VariantType()),
     T.StructField("bedrooms", T.IntegerType()),
     T.StructField("beds", T.IntegerType()),
-    T.StructField("lat", T.DecimalType(10, 7)),
-    T.StructField("lng", T.DecimalType(10, 7)),
-    T.StructField("localized_city", T.StringType()),
-    T.StructField("localized_neighborhood", T.StringType()),
-    T.StructField("public_address", T.StringType()),
-    T.StructField("guest_label", T.StringType()),
+    T.StructField("lat", T.VariantType()),
+    T.StructField("lng", T.VariantType()),
+    T.StructField("localized_city", T.VariantType()),
+    T.StructField("localized_neighborhood", T.VariantType()),
+    T.StructField("public_address", T.VariantType()),
+    T.StructField("guest_label", T.VariantType()),
     T.StructField("person_capacity", T.IntegerType()),
-    T.StructField("preview_amenities", T.StringType()),
-    T.StructField("room_and_property_type", T.StringType()),
-    T.StructField("room_type_category", T.StringType()),
-    T.StructField("room_type", T.StringType()),
-    T.StructField("space_type", T.StringType()),
-    T.StructField("host_thumbnail_url", T.StringType()),
+    T.StructField("preview_amenities", T.VariantType()),
+    T.StructField("room_and_property_type", T.VariantType()),
+    T.StructField("room_type_category", T.VariantType()),
+    T.StructField("room_type", T.VariantType()),
+    T.StructField("space_type", T.VariantType()),
+    T.StructField("host_thumbnail_url", T.VariantType()),
     T.StructField("user", _USER),
 ])
 
-_AMOUNT = T.StructType([T.StructField("amount", T.DecimalType(12, 2))])
+_AMOUNT = T.StructType([T.StructField("amount", T.VariantType())])
 
 PRICING_QUOTE = T.StructType([
-    T.StructField("rate_type", T.StringType()),
-    T.StructField("weekly_price_factor", T.DecimalType(5, 4)),
-    T.StructField("monthly_price_factor", T.DecimalType(5, 4)),
+    T.StructField("rate_type", T.VariantType()),
+    T.StructField("weekly_price_factor", T.VariantType()),
+    T.StructField("monthly_price_factor", T.VariantType()),
     T.StructField("rate", _AMOUNT),
     T.StructField("rate_with_service_fee", _AMOUNT),
 ])
@@ -67,7 +68,7 @@ TAB = T.StructType([
 ])
 
 BODY = T.StructType([T.StructField("explore_tabs", T.ArrayType(TAB))])
-"""Search document as the portal sends it; unknown keys are ignored, wrong types become null."""
+"""Search document as the portal sends it; unknown keys are ignored."""
 
 LINEAGE = ["run_id", "region", "items_offset", "fetched_at", "tab_pos", "section_pos", "item_pos"]
 ITEM_KEY = ["run_id", "region", "items_offset", "tab_pos", "section_pos", "item_pos"]

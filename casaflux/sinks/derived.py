@@ -55,26 +55,17 @@ def _committed(spark: SparkSession, root: str, prefix: str) -> str | None:
     return None
 
 
-def code_digest(*modules) -> str:
-    """Digest of the source files of the modules that define how a derived table is built."""
-    h = hashlib.sha256()
-    for module in modules:
-        with open(module.__file__, "rb") as fh:
-            h.update(fh.read())
-    return h.hexdigest()[:16]
-
-
-def derived_table(spark: SparkSession, name: str, source: str, build, write, read, code: str = "") -> DataFrame:
+def derived_table(spark: SparkSession, name: str, source: str, build, write, read, version: int) -> DataFrame:
     """Read the derived table `name` of `source`, building and writing it first if needed.
 
     `build()` returns the DataFrame to store, `write(df, path)` stores it and `read(spark,
-    path)` reads it back. `code` identifies the logic that builds the table (see
-    `code_digest`), so changed code never reuses a table built by older code.
+    path)` reads it back. `version` is raised whenever the logic that builds the
+    table changes, so changed code never reuses a table built by older code.
     """
     digest = files_fingerprint(spark, source)
     if digest is None:
         return build()
-    digest = hashlib.sha256(f"{digest}|{code}".encode("utf-8")).hexdigest()[:32]
+    digest = hashlib.sha256(f"{digest}|{version}".encode("utf-8")).hexdigest()[:32]
     root = checkpoint_root(spark) + "/casaflux/derived"
     prefix = f"{name}-{digest}-"
     path = _committed(spark, root, prefix)

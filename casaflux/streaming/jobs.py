@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from casaflux.operators.common import latest_by
 from casaflux.operators.flatten import explode_items, listing_fields
 from casaflux.operators.health import tier_of
-from casaflux.operators.responses import (document_counts, ends_as_object, is_failure, is_search_document,
+from casaflux.operators.responses import (document_counts, is_failure, is_search_document,
                                           parse_document)
 from casaflux.schemas import LISTINGS_TABLE_COLUMNS, RESPONSE_KEY
 from casaflux.streaming.source import body_digest
@@ -36,7 +36,7 @@ def without_copies(stream: DataFrame, lateness: str | None = None) -> DataFrame:
 
 def flatten_stream(responses: DataFrame, lateness: str | None = None) -> DataFrame:
     """Listing rows of each distinct 200 response with a usable body, as they arrive."""
-    rows = without_copies(responses, lateness).filter((F.col("status") == 200) & ends_as_object(F.col("body")))
+    rows = without_copies(responses, lateness).filter(F.col("status") == 200)
     items = explode_items(rows, parse_document(F.col("body"))["explore_tabs"], RESPONSE_KEY + ["fetched_at"])
     return items.select(*RESPONSE_KEY, "fetched_at", "tab_pos", "section_pos", "item_pos",
                         *listing_fields(F.col("item"))).select(*LISTINGS_TABLE_COLUMNS)
@@ -58,7 +58,7 @@ def response_measures(stream: DataFrame) -> DataFrame:
     """Per response: failure flag, valid-page flag and listing items of a usable 200 body."""
     doc = parse_document(F.col("body"))
     rows = stream.select(*RESPONSE_KEY, "fetched_at", "status", "body", doc.alias("doc"))
-    valid = (F.col("status") == 200) & is_search_document(F.col("body"), F.col("doc"))
+    valid = (F.col("status") == 200) & is_search_document(F.col("doc"))
     items = document_counts(F.col("doc"))[2]
     return rows.select(*RESPONSE_KEY, "fetched_at", "status",
                        is_failure(F.col("status")).alias("failed"), valid.alias("ok_page"),

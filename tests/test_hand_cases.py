@@ -33,6 +33,12 @@ def test_decimal_texts(spark):
                                 (Decimal("2.0000000"),), (Decimal("-0.0005000"),), (None,)], "d decimal(10,7)")
     got = [r[0] for r in df.select(comma_decimal_text("d")).collect()]
     assert got == ["40,4168", "-3,7038", "0,0005", "2", "-0,0005", None]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        small = spark.createDataFrame([(Decimal("0.0000005"),), (Decimal("0"),), (Decimal("-10"),)], "d decimal(10,7)")
+        assert [r[0] for r in small.select(comma_decimal_text("d")).collect()] == ["0,0000005", "0", "-10"]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
     assert _one(spark, Decimal("2.50"), "v decimal(12,2)").select(plain_decimal_text("v")).first()[0] == "2.5"
 
 
@@ -91,6 +97,27 @@ def test_bad_bodies_are_flagged_not_fatal(spark):
     assert good.count() == 1
 
 
+def test_only_one_whole_object_is_a_document(spark):
+    whole = '{"explore_tabs":[{"sections":[{"listings":[{"listing":{"id":1}}]}]}]}'
+    bodies = [whole, whole + " ", whole + "}", whole + whole, whole + "," + whole, "[" + whole + "]", whole + "]"]
+    valid = [r.valid for r in responses.parse_response_bodies(_pages(spark, bodies)).orderBy("items_offset").collect()]
+    assert valid == [True, True, False, False, False, False, False]
+    assert flatten_responses(_pages(spark, bodies)).count() == 2
+    bad, _ = responses.split_quarantine(_pages(spark, bodies))
+    assert [r.reason for r in bad.orderBy("items_offset").collect()] == ["not_json"] * 3 + ["no_tabs", "not_json"]
+
+
+def test_values_of_the_wrong_kind_are_null(spark):
+    body = ('{"explore_tabs":[{"sections":[{"listings":[{"listing":{"id":"1","room_type":5,"space_type":{"a":1},'
+            '"city":true,"lat":"40.1","lng":-3.7038,"beds":"2","bedrooms":3,"room_type_category":"flat","user":7},'
+            '"pricing_quote":{"rate":{"amount":"12"},"rate_with_service_fee":{"amount":13},"weekly_price_factor":true}},'
+            '{"listing":{"id":2,"room_type":null,"lat":4.01e1}}]}]}]}')
+    one, two = flatten_responses(_pages(spark, [body])).orderBy("item_pos").collect()
+    assert (one.room_type, one.space_type, one.lat, one.rate, one.weekly_factor, one.host_id, one.beds, one.listing_id) == (None,) * 8
+    assert (one.lng, one.bedrooms, one.room_type_category, one.rate_with_fee) == (Decimal("-3.7038"), 3, "flat", 13)
+    assert (two.listing_id, two.room_type, two.lat) == (2, None, Decimal("40.1"))
+
+
 def test_key_pattern_collisions(spark):
     body = ('{"explore_tabs":[{"sections":[{"listings":[{"listing":{"room_type":"Private","id":7,"lat":40.4,'
             '"cancellation_policy":"strict","room_type_category":"private_room","user_id":3}}]}]}]}')
@@ -154,9 +181,13 @@ def test_first_heading_in_article(spark):
     pages = spark.createDataFrame([
         (1, "<h1>out</h1><article><p>x</p><H1 class='a'> Hi <b>there</b> &amp; </H1></article>"),
         (2, "<article><article><p>a</p></article><h1>Outer</h1></article>"),
-        (3, "<article>none</article><h1>outside</h1>"), (4, None), (5, "")], "page_id long, html string")
+        (3, "<article>none</article><h1>outside</h1>"), (4, None), (5, ""),
+        (6, "<article-card><h1>no</h1></article-card><article><h1-x>no</h1-x><!-- <h1>no</h1> --><h1>yes</h1></article>"),
+        (7, "<article><h1>a<article>b</article>c</h1></article>"), (8, "<!-- <article> --><h1>no</h1>")],
+        "page_id long, html string")
     got = [(r.text, r.found) for r in html_first_text(pages).orderBy("page_id").collect()]
-    assert got == [("Hi there &amp;", True), ("Outer", True), (None, False), (None, False), (None, False)]
+    assert got == [("Hi there &amp;", True), ("Outer", True), (None, False), (None, False), (None, False),
+                   ("yes", True), ("abc", True), (None, False)]
 
 
 def test_recrawl_plan_reasons(spark):

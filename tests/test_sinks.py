@@ -25,7 +25,7 @@ def _scratch() -> str:
 
 
 def test_csv_bytes_and_round_trip(spark):
-    rows = spark.createDataFrame([("r1", "a,b", 'say "hi"', "line1\nline2", "")],
+    rows = spark.createDataFrame([("r1", "a,b", 'say "hi"', "line1\nline2\r\nline3", "")],
                                  "run_id string, room_type string, space_type string, preview_amenities string, city string")
     full = rows.select("run_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in rows.columns else F.lit("").alias(c)
                                    for c in export.EXPORT_COLUMNS])
@@ -33,11 +33,12 @@ def test_csv_bytes_and_round_trip(spark):
     write_listings_csv(full, path)
     files = glob.glob(path + "/run_id=r1/*.csv")
     data = b"".join(open(f, "rb").read() for f in files)
-    header = ",".join(EXPORT_HEADER).encode("utf-8") + b"\r\n"
+    header = ",".join(EXPORT_HEADER).encode("utf-8") + b"\n"
     assert data.startswith(header)
-    assert b'"a,b","say ""hi"""' in data and b'"line1\r\nline2"' in data
+    assert b'"a,b","say ""hi"""' in data and b'"line1\nline2\r\nline3"' in data
     back = read_listings_csv(spark, path).first()
     assert back.room_type == "a,b" and back.space_type == 'say "hi"' and back.city == ""
+    assert back.preview_amenities == "line1\nline2\r\nline3"
 
 
 def test_export_appends_runs_without_rewriting(spark, odd):
@@ -80,6 +81,20 @@ def test_flatten_new_runs_repairs_cut_off_run_and_is_idempotent(spark, odd):
     assert_same_rows(rows_of_spark(listings_table.read_listings_table(spark, path)), rows_of_spark(flat))
 
 
+def test_run_that_loses_its_rows_and_run_absent_from_responses(spark, odd):
+    path = _scratch() + "/listings"
+    raw = responses(spark, odd)
+    runs = sorted(r[0] for r in raw.select("run_id").distinct().collect())
+    listings_table.flatten_new_runs(spark, raw, path, flatten_responses)
+    first_now_empty = raw.where(F.col("run_id") == runs[0]).withColumn("body", F.lit("<html>"))
+    for written in ([runs[0]], []):
+        assert listings_table.flatten_new_runs(spark, first_now_empty, path, flatten_responses) == written
+        left = listings_table.read_updated_table(spark, path)
+        assert_same_rows(rows_of_spark(left), rows_of_spark(flatten_responses(raw.where(F.col("run_id") != runs[0]))))
+    assert listings_table.flatten_new_runs(spark, raw, path, flatten_responses) == [runs[0]]
+    assert_same_rows(rows_of_spark(listings_table.read_updated_table(spark, path)), rows_of_spark(flatten_responses(raw)))
+
+
 def test_dead_letters_replay_exactly(spark, odd):
     flat = flattened(spark, odd)
     batches = delivery.deliver_listing_batches(flat, read_table(spark, odd, "delivery_acks"))
