@@ -10,13 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from casaflux.llm.common import map_batches, stored
-from casaflux.llm.tokens import END_ID, encoder
+from casaflux.llm.tokens import END_ID, REMEMBERED, encoder
 
 PIECES = "doc_id long, copy long, piece int, start long, length long, ids_crc32 long"
 PACKED = f"{PIECES}, sequence_id long, offset long, open boolean"
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, remembered: int = REMEMBERED) -> DataFrame:
     """Each document's pieces of at most `capacity` tokens, with the end id counted.
 
     Only longer documents are cut. Their first piece takes what is over, so that all others
@@ -24,7 +24,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
     """
 
     def start():
-        tokens = encoder(vocabulary)
+        tokens = encoder(vocabulary, remembered)
         end = np.array([END_ID], "<u4").tobytes()
 
         def pieces(batch: dict[str, list]) -> dict:
@@ -139,11 +139,12 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 8192, rounds: int =
     return done.drop("copy", "open")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048,
+                   remembered: int = REMEMBERED) -> DataFrame:
     """Encode and pack all documents into sequences of at most `capacity` tokens.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     Only doc_id and text are read. Repeated rows are packed once each, null ids too, and an
-    empty table gives an empty result.
+    empty table gives an empty result. `remembered` bounds the words whose ids each worker keeps.
     """
-    return pack(stored(token_pieces(docs, vocabulary, capacity), "pieces"), capacity)
+    return pack(stored(token_pieces(docs, vocabulary, capacity, remembered), "pieces"), capacity)

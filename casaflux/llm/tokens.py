@@ -9,6 +9,8 @@ from functools import lru_cache
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
+REMEMBERED = 500_000
+"""Words whose ids an encoder keeps; more words cost memory in every Python worker, fewer cost time."""
 
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -28,7 +30,7 @@ class TokenEncoder:
     words kept, `longest` their length.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000, longest: int = 40):
+    def __init__(self, path: str, remembered: int = REMEMBERED, longest: int = 40):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -90,6 +92,6 @@ class TokenEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> TokenEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> TokenEncoder:
     """The encoder of this Python process, kept from one task to the next."""
-    return TokenEncoder(path)
+    return TokenEncoder(path, remembered)

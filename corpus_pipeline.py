@@ -45,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 2048."""
-    return packing.pack_documents(docs, vocabulary_path())
+    """Pack the token ids of all documents into sequences of 2048.
+
+    The workers still hold memory from the stages before, so they remember fewer words.
+    """
+    return packing.pack_documents(docs, vocabulary_path(), remembered=150_000)
 
 
 STAGES = [
