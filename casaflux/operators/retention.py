@@ -21,12 +21,9 @@ def match_subscriber_assets(latest_ads: DataFrame, subscribers: DataFrame, asset
 
 
 def cross_sell_offers(matches: DataFrame, subscribers: DataFrame, rules: DataFrame) -> DataFrame:
-    """Offers of the subscriber's company line for the unit type of each newly found asset.
-
-    The rule table is a fixed, small catalogue, so it is broadcast.
-    """
+    """Offers of the subscriber's company line for the unit type of each newly found asset."""
     with_sector = matches.join(subscribers.select("subscriber_id", "sector"), "subscriber_id")
-    offers = F.broadcast(rules.select(F.col("unit_type").alias("unit_type_norm"), "sector", "offer_code", "offer_text"))
+    offers = rules.select(F.col("unit_type").alias("unit_type_norm"), "sector", "offer_code", "offer_text")
     return (with_sector.join(offers, ["unit_type_norm", "sector"])
             .select("subscriber_id", "ad_id", "sector", "offer_code", "offer_text"))
 
