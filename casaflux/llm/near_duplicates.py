@@ -6,13 +6,15 @@ from bisect import bisect_left
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from casaflux.llm.common import map_batches, stored
 from casaflux.operators.identity import connected_components
 
 SHINGLE = 5
 SAMPLES, MINIMA = 16, 3
+#: 64-bit numbers that hold a text's parities.
+PARITIES = 8
 #: Odd multipliers, one for each sample, and those that mix words, occurrences and order.
 SCATTER = np.random.default_rng(9).integers(1, 2 ** 63, SAMPLES, dtype=np.uint64) | np.uint64(1)
 MIX = np.random.default_rng(10).integers(1, 2 ** 63, SHINGLE + 1, dtype=np.uint64) | np.uint64(1)
@@ -88,26 +90,66 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return len(ends) / (len(a) + len(b) - len(ends))
 
 
+def parities(values: np.ndarray) -> list[int]:
+    """For each of 512 slots, whether an odd number of shingles falls there, as eight 64-bit numbers.
+
+    Each slot that differs between two texts takes at least one shingle that only one of them has.
+    """
+    slots = np.bincount((values * SCATTER[0] >> np.uint64(55)).astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(slots.astype(np.uint8)).view(np.int64).tolist()
+
+
 def sketched(docs: DataFrame) -> DataFrame:
-    """Each distinct text with words: its smallest doc_id as `rep`, and its sketch as `keys`."""
+    """Each document's doc_id, its text's digest, number of shingles, sketch as `keys`, and parities."""
     rows = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text")
-    return stored(map_batches(
-        rows, "doc_id long, digest string, keys array<long>",
-        lambda: lambda batch: batch | {"keys": [sketch(shingles(text)) for text in batch["text"]]}), "sketches")
 
+    def sketch_all(batch: dict[str, list]) -> dict:
+        found = [shingles(text) for text in batch["text"]]
+        return batch | {"size": [len(values) for values in found], "keys": [sketch(values) for values in found],
+                        "parities": [parities(values) for values in found]}
 
-def candidates(reps: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct texts that share a key, without forming all pairs of a key.
+    return stored(map_batches(rows, "doc_id long, digest string, size long, keys array<long>, parities array<long>",
+                              lambda: sketch_all), "sketches")
 
-    In each key, every text pairs with two centres: the texts whose hashes with the key are
-    smallest and largest. Texts share many keys, and each key has other centres.
+
+def sharing(reps: DataFrame) -> DataFrame:
+    """Rows (key, rep, size, parities, reach) of the keys that several texts have.
+
+    `reach` counts the texts met over all of a text's keys. Of many edited copies, the original
+    has the highest: it lacks none of the passages that the copies still share.
     """
-    rows = reps.select("rep", F.explode("keys").alias("key"))
-    order = F.struct(F.xxhash64("rep", "key").alias("order"), "rep")
-    centres = (rows.groupBy("key").agg(F.min(order)["rep"].alias("first"), F.max(order)["rep"].alias("last"))
-               .where("first != last").select("key", F.array("first", "last").alias("centres")))
-    return (rows.join(centres, "key").select("rep", F.explode("centres").alias("centre")).where("rep != centre")
-            .select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct())
+    rows = reps.select("rep", F.explode("keys").alias("key")).distinct()
+    common = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = stored(rows.join(common, "key"), "shared-keys")
+    reach = rows.groupBy("rep").agg(F.sum("n").alias("reach"))
+    return stored(rows.select("key", "rep").join(reps.select("rep", "size", "parities").join(reach, "rep"), "rep"), "shared")
+
+
+def may_be_alike(least: float) -> Column:
+    """Whether texts `x` and `y` can share `least` of their shingles. Never false for texts that do."""
+    differ = sum((F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITIES)), F.lit(0))
+    both = F.col("x.size") + F.col("y.size")
+    return ((F.least("x.size", "y.size") >= least * F.greatest("x.size", "y.size") - 1e-6)
+            & (differ <= (1 - least) / (1 + least) * both + 1e-6))
+
+
+def pairs_with_centres(shared: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of each key's text of the farthest reach with the key's other texts."""
+    row = F.struct("reach", "rep", "size", "parities")
+    centres = shared.groupBy("key").agg(F.max(row).alias("y")).select("key", "y.*")
+    return (shared.alias("x").join(centres.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") != F.col("y.rep"))
+                                   & may_be_alike(least))
+            .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
+
+
+def pairs_between_classes(shared: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of texts that share a key but no class yet."""
+    rows = shared.join(classes, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    split = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = stored(rows.join(split.select("key"), "key").select("key", "rep", "size", "parities", "component"), "between")
+    return (rows.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
+                                 & (F.col("x.component") != F.col("y.component")) & may_be_alike(least))
+            .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
 
 
 def verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -132,24 +174,33 @@ def verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     return map_batches(both, "a long, b long, similarity double", start).where(F.col("similarity") >= least)
 
 
+def groups(links: DataFrame) -> DataFrame:
+    """Rows (rep, group) that put both texts of each link into the group named after the first."""
+    return links.select(F.explode(F.array("a", "b")).alias("rep"), F.col("a").alias("group")).distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Each document's class of near copies: doc_id, class_id, n_links and class_size.
 
     Texts are alike if they share at least `least` of their five-word shingles in the same
     order. Classes follow such links from text to text; class_id is the smallest doc_id in the
     class, n_links the number of links found between the document's text and other texts, and
-    class_size the documents in the class. Equal texts are always in one class, and null
+    class_size the documents in the class. Texts that share a sketch key are compared with one
+    central text first, then with all those that are still in other classes. Equal texts are always in one class, and null
     counts as empty. Rows with a null doc_id are left out; repeated rows appear once for each.
     Other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL")
     rows = sketched(docs)
-    reps = rows.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"))
+    reps = stored(rows.groupBy("digest").agg(F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("size", "keys", "parities"))), "texts")
     members = stored(rows.select("doc_id", "digest").join(reps.select("digest", "rep"), "digest").select("doc_id", "rep"), "copies")
-    links = stored(verified(docs, stored(candidates(reps), "candidates"), least), "links")
-    grouped = links.select(F.col("b").alias("rep"), F.col("a").alias("group")).unionByName(
-        links.select(F.col("a").alias("rep"), F.col("a").alias("group"))).distinct()
-    classes = connected_components(grouped, "rep", "group")
+    shared = sharing(reps)
+    central = stored(verified(docs, stored(pairs_with_centres(shared, least), "candidates"), least), "links")
+    classes = connected_components(groups(central), "rep", "group")
+    others = stored(verified(docs, stored(pairs_between_classes(shared, classes, least), "candidates"), least), "links")
+    links = central.unionByName(others)
+    joined = classes.select("rep", F.col("component").alias("group")).unionByName(groups(others)).distinct()
+    classes = connected_components(joined, "rep", "group")
     degree = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count(F.lit(1)).alias("n_links"))
     labelled = (members.join(classes.join(degree, "rep"), "rep", "left")
                 .select("doc_id", F.coalesce("component", "rep").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))

@@ -221,6 +221,22 @@ def test_near_duplicates(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_copies_alike_only_through_their_original(spark):
+    original = prose(5, 400).split()
+    texts = [" ".join(original)]
+    for i in range(300):
+        words = list(original)
+        for place in random.Random(i).sample(range(2, 398), 7):
+            words[place] = f"edit{i}"
+        texts.append(" ".join(words))
+    first = near_duplicates.shingles(texts[0])
+    alike = [i for i, text in enumerate(texts) if near_duplicates.alignment(first, near_duplicates.shingles(text), 0.8) >= 0.8]
+    # The original has neither the smallest nor the largest id.
+    docs = spark.createDataFrame([((i + 150) % 301, texts[i]) for i in alike], "doc_id long, text string")
+    assert len(alike) > 250
+    assert near_duplicates.near_duplicates(docs).select("class_id").distinct().count() == 1
+
+
 def test_licences(spark, odd_docs, no_docs):
     texts = ["Released under the MIT License.", "Apache License, Version 2.0; under the mit license",
              "licensed under the GNU General Public License, version 3.", "the license of version 2 is gnu", None]
