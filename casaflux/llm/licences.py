@@ -34,6 +34,14 @@ NOTICES = [
      ["gnu lesser general public license version 3"]),
     ("agpl-3", "licensed under the gnu affero general public license version 3",
      ["gnu affero general public license version 3"]),
+    *((label, f"{name} as published by the free software foundation either {version} of the license", [name, version])
+      for label, name, version in [
+          ("gpl-2", "gnu general public license", "version 2"),
+          ("gpl-3", "gnu general public license", "version 3"),
+          ("lgpl-2", "gnu library general public license", "version 2"),
+          ("lgpl-2.1", "gnu lesser general public license", "version 2 1"),
+          ("lgpl-3", "gnu lesser general public license", "version 3"),
+          ("agpl-3", "gnu affero general public license", "version 3")]),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met",

@@ -245,3 +245,15 @@ def test_licences(spark, odd_docs, no_docs):
     assert [found[i].labels for i in range(5)] == ["mit", "apache-2,mit", "gpl-3", "", ""]
     assert (found[1].n_base, found[1].first_word, found[1].last_word, found[1].base_labels) == (2, 0, 5, "apache-2,mit")
     assert licences.scan_licences(odd_docs).count() == len(ODD) + 2 and licences.scan_licences(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("name, version, label", [
+    ("General", "2", "gpl-2"), ("General", "3", "gpl-3"), ("Library General", "2", "lgpl-2"),
+    ("Lesser General", "2.1", "lgpl-2.1"), ("Lesser General", "3", "lgpl-3"), ("Affero General", "3", "agpl-3")])
+def test_gnu_file_headers(name, version, label):
+    header = (f" * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {name} "
+              f"Public License as published by\n * the Free Software Foundation, either version {version} of the License, or\n"
+              " * (at your option) any later version.\n")
+    index = licences.NoticeIndex()
+    assert index.scan(header)[3] == [label]
+    assert index.scan(header.replace("either ", ""))[3] == [label]
