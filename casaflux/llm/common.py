@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from casaflux.storage import shared_folder
 
@@ -60,3 +61,9 @@ def sample_of_each(df: DataFrame, key: str, most: int) -> DataFrame:
     near = df.join(F.broadcast(counts), F.col(key) == F.col("_of")).where(place * F.col("_n") <= 4 * most + 100)
     rank = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("doc_id"), "doc_id"))
     return near.withColumn("_rank", rank).where(F.col("_rank") <= most).drop("_of", "_n", "_rank")
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all other characters as they are."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from casaflux.llm import chunks, language, licences, mixing, near_duplicates, packing, personal_data, quality, records, toxicity
+from casaflux.llm import (chunks, contamination, language, licences, mixing, near_duplicates, packing, personal_data, quality,
+                          records, toxicity)
 from casaflux.llm.common import documents
 from casaflux.llm.tokens import vocabulary_path
 from casaflux.storage import shared_folder
@@ -68,3 +69,8 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Find the personal data in every document."""
     docs = documents(spark, tables)
     return personal_data.find_spans(docs, personal_data.fit(docs))
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the passages of benchmark items in every document."""
+    return contamination.find_passages(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
