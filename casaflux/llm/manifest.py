@@ -47,40 +47,42 @@ def with_siblings(nodes: DataFrame) -> DataFrame:
     shift = F.explode(F.sequence(F.lit(1), F.lit(WIDTH - 1)))
     sent = (nodes.select("tree", "at", "digest", shift.alias("shift"))
             .select("tree", (F.col("at") - slot + (slot + F.col("shift")) % WIDTH).alias("to"), F.struct("at", "digest").alias("sibling")))
-    received = nodes.join(sent.withColumnRenamed("to", "at"), ["tree", "at"], "left").groupBy("tree", "at", "n", "digest")
-    gathered = received.agg(F.array_sort(F.collect_list("sibling")).alias("siblings"))
+    siblings = sent.groupBy("tree", F.col("to").alias("at")).agg(F.array_sort(F.collect_list("sibling")).alias("siblings"))
 
     def side(chosen) -> Column:
-        return F.array_join(F.transform(F.filter("siblings", chosen), lambda s: s["digest"]), "")
+        return F.coalesce(F.array_join(F.transform(F.filter("siblings", chosen), lambda s: s["digest"]), ""), F.lit(""))
 
-    return gathered.select("tree", "at", "n", "digest", side(lambda s: s["at"] < F.col("at")).alias("left"),
-                           side(lambda s: s["at"] > F.col("at")).alias("right"))
+    return (nodes.join(siblings, ["tree", "at"], "left").withColumn("left", side(lambda s: s["at"] < F.col("at")))
+            .withColumn("right", side(lambda s: s["at"] > F.col("at"))).drop("siblings"))
 
 
 def grow(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The top of each tree (tree, top), and the way up from each leaf that isn't a top (tree, at, path).
+    """The top of each tree (tree, top), and the leaves with their `path` to it.
 
-    `leaves` has tree, at, n and digest. A path lists the siblings to the left and right, level by level.
+    `leaves` has tree, at, n, digest and any other columns. A path lists the siblings to the left and
+    right, level by level. Paths are handed down from parents to children, so that each level stores
+    only what its own nodes need.
     """
-    nodes = leaves.select("tree", "at", "n", "digest")
-    size = nodes.agg(F.max("n")).first()[0] or 0
-    tops, levels = nodes.where("n = 1"), []
+    size = leaves.agg(F.max("n")).first()[0] or 0
+    levels = [stored(with_siblings(leaves), "tree-level")]
+    tops = levels[0].where("n = 1").select("tree", "digest")
     while size > 1:
-        level = stored(with_siblings(nodes.where("n > 1")), "tree-level")
-        levels.append(level)
-        nodes = level.where(F.col("at") % WIDTH == 0).select(
-            "tree", F.expr(f"at div {WIDTH}").alias("at"), F.ceil(F.col("n") / WIDTH).alias("n"), digest("digest", "right").alias("digest"))
-        tops = tops.unionByName(nodes.where("n = 1"))
         size = -(-size // WIDTH)
-    paths = leaves.sparkSession.createDataFrame([], f"tree string, at long, path {NO_PATH}")
+        nodes = levels[-1].where(f"n > 1 AND at % {WIDTH} = 0").select(
+            "tree", F.expr(f"at div {WIDTH}").alias("at"), F.ceil(F.col("n") / WIDTH).alias("n"), digest("digest", "right").alias("digest"))
+        tops = tops.unionByName(nodes.where("n = 1").select("tree", "digest"))
+        if size > 1:
+            levels.append(stored(with_siblings(nodes.where("n > 1")), "tree-level"))
+    nothing, above = F.array().cast(NO_PATH), None
     for level in reversed(levels):
-        above = paths.select("tree", F.col("at").alias("parent"), F.col("path").alias("onward"))
-        own = level.select("tree", "at", F.array(F.struct("left", "right")).alias("path"), F.expr(f"at div {WIDTH}").alias("parent"))
-        paths = own.join(above, ["tree", "parent"], "left").select(
-            "tree", "at", F.concat("path", F.coalesce("onward", F.array().cast(NO_PATH))).alias("path"))
+        own = F.when(F.col("n") > 1, F.array(F.struct("left", "right"))).otherwise(nothing)
+        rows = level.withColumn("path", own).drop("left", "right")
+        if above is not None:
+            rows = (rows.withColumn("parent", F.expr(f"at div {WIDTH}")).join(above, ["tree", "parent"], "left")
+                    .withColumn("path", F.concat("path", F.coalesce("onward", nothing))).drop("parent", "onward"))
         if level is not levels[0]:
-            paths = stored(paths, "tree-paths")
-    return tops.select("tree", F.col("digest").alias("top")), paths
+            above = stored(rows.select("tree", F.col("at").alias("parent"), F.col("path").alias("onward")), "tree-paths")
+    return tops.withColumnRenamed("digest", "top"), rows
 
 
 def root_from(leaf: Column, path: Column) -> Column:
@@ -99,14 +101,12 @@ def manifest(docs: DataFrame, *keep: str) -> DataFrame:
     """
     tree = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree")
     leaves = numbered(stored(docs.select(tree, "doc_id", leaf(F.col("text")).alias("digest"), *keep), "leaves"), "doc_id")
-    tops, paths = grow(leaves)
-    tops = numbered(tops.select(F.lit("").alias("tree"), F.col("tree").alias("member"), F.col("top").alias("digest")), "member")
-    roots, ends = grow(tops)
-    nothing = F.array().cast(NO_PATH)
-    shared = (tops.join(ends, ["tree", "at"], "left").join(roots.withColumnRenamed("top", "root"), "tree")
-              .select(F.col("member").alias("tree"), F.col("digest").alias("subroot"), "root", F.coalesce("path", nothing).alias("end")))
-    return (leaves.join(paths, ["tree", "at"], "left").join(stored(shared, "subroots"), "tree")
-            .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.concat(F.coalesce("path", nothing), "end").alias("path"), *keep))
+    tops, rows = grow(leaves)
+    roots, ends = grow(numbered(tops.select(F.lit("").alias("tree"), F.col("tree").alias("member"), F.col("top").alias("digest")), "member"))
+    shared = ends.join(roots, "tree").select(
+        F.col("member").alias("tree"), F.col("digest").alias("subroot"), F.col("top").alias("root"), F.col("path").alias("end"))
+    return (rows.join(stored(shared, "subroots"), "tree")
+            .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.concat("path", "end").alias("path"), *keep))
 
 
 def proof(path: Column) -> Column:
