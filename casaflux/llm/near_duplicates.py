@@ -6,7 +6,7 @@ from bisect import bisect_left
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from casaflux.llm.common import map_batches, stored
 from casaflux.operators.identity import connected_components
@@ -142,14 +142,42 @@ def pairs_with_centres(shared: DataFrame, least: float) -> DataFrame:
             .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
 
 
-def pairs_between_classes(shared: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b) of texts that share a key but no class yet."""
+def rare_shingles(docs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Each text's rarest shingles that other texts have too, with their `place` from rare to common.
+
+    `texts` has rep and size. Two texts that share `least` of their shingles share one among the
+    first `size - least * size + 1` places of both, however common the rest of them is.
+    """
+    found = docs.join(texts.select(F.col("rep").alias("doc_id"), "size"), "doc_id").select("doc_id", "size", "text")
+    cut = map_batches(found, "rep long, size long, shingles array<long>", lambda: lambda batch: {
+        "rep": batch["doc_id"], "size": batch["size"], "shingles": [shingles(text).view(np.int64) for text in batch["text"]]})
+    rows = stored(cut, "left-over").select("rep", "size", F.explode("shingles").alias("shingle"))
+    common = stored(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common-shingles")
+    by_text = Window.partitionBy("rep")
+    # Shingles of one text only come first, so the others start after them.
+    alone = F.col("size") - F.count(F.lit(1)).over(by_text)
+    placed = rows.join(common, "shingle").withColumn("place", alone + F.row_number().over(by_text.orderBy("n", "shingle")))
+    return stored(placed.where(F.col("place") <= F.col("size") - F.ceil(least * F.col("size") - 1e-6) + 1).drop("n"), "rare-shingles")
+
+
+def pairs_between_classes(docs: DataFrame, shared: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a key but no class yet, and can still be alike.
+
+    Many texts may share a key because they hold one common passage. So texts are not paired by
+    key but by their rarest shingles, which the passage's are not.
+    """
     rows = shared.join(classes, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     split = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = stored(rows.join(split.select("key"), "key").select("key", "rep", "size", "parities", "component"), "between")
-    return (rows.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
-                                 & (F.col("x.component") != F.col("y.component")) & may_be_alike(least))
-            .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
+    texts = stored(rows.join(split.select("key"), "key").select("rep", "size", "parities", "component").distinct(), "between")
+    rare = rare_shingles(docs, texts, least).join(texts.drop("size"), "rep")
+    enough = least / (1 + least) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    first = F.col("x.place") <= F.col("x.size") - F.ceil(2 * least / (1 + least) * F.col("x.size") - 1e-6) + 1
+    # Of the shingles that two texts share, the rarest leaves room for all others behind it.
+    room = 1 + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= enough
+    return (rare.alias("x").where(first).join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                              & (F.struct("x.size", "x.rep") < F.struct("y.size", "y.rep"))
+                                              & (F.col("x.component") != F.col("y.component")) & room & may_be_alike(least))
+            .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
 
 
 def verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -197,7 +225,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     shared = sharing(reps)
     central = stored(verified(docs, stored(pairs_with_centres(shared, least), "candidates"), least), "links")
     classes = connected_components(groups(central), "rep", "group")
-    others = stored(verified(docs, stored(pairs_between_classes(shared, classes, least), "candidates"), least), "links")
+    others = stored(verified(docs, stored(pairs_between_classes(docs, shared, classes, least), "candidates"), least), "links")
     links = central.unionByName(others)
     joined = classes.select("rep", F.col("component").alias("group")).unionByName(groups(others)).distinct()
     classes = connected_components(joined, "rep", "group")
