@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -13,6 +14,7 @@ REMEMBERED = 500_000
 """Words whose ids an encoder keeps; more words cost memory in every Python worker, fewer cost time."""
 
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+LONG_BREAKS = "\0", "\n\n", "\n ", " \n"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -24,10 +26,10 @@ class TokenEncoder:
     """Encodes texts with a byte-level BPE vocabulary and remembers the ids of frequent words.
 
     The vocabulary's split pattern always starts a new piece at a single space between two
-    visible characters, and at a mark after a letter. Text cut there has the same ids as the
-    whole text, so each distinct word needs the library only once, and a word of letters only
-    needs no splitting there. `remembered` bounds the
-    words kept, `longest` their length.
+    visible characters, on both sides of a single line break, and at a mark after a letter. Text
+    cut there has the same ids as the whole text, so each distinct word needs the library only
+    once, and a word of letters only needs no splitting there. `remembered` bounds the words
+    kept, `longest` their length.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED, longest: int = 40):
@@ -37,7 +39,6 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered, self.longest = remembered, longest
         self.known: dict[str, bytes] = {"": b""}
-        self.marks = {mark: self._ids(mark) for mark in ",.;:"}
         # The vocabulary writes each byte as one printable character: these bytes as themselves,
         # the others, in order, as the characters from 256 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -49,14 +50,15 @@ class TokenEncoder:
         return [ids for i in range(0, len(texts), at_once) for ids in self._encode(texts[i: i + at_once])]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        cut = [(text or "").replace(" ", "\0 ").split("\0") for text in texts]
+        cut = [(text or "").replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for text in texts]
         new = set().union(*cut).difference(self.known)
-        irregular = {word for word in new if word[-1].isspace() or word[:2].isspace() and len(word) > 1}
-        if irregular or any(text and "\0" in text for text in texts):
-            for i, text in enumerate(texts):
-                if text and ("\0" in text or not irregular.isdisjoint(cut[i])):
-                    first, *rest = SINGLE_SPACE.split(text)
-                    cut[i] = [first, *(" " + word for word in rest)]
+        irregular = {word for word in new if word != "\n" and (word[-1].isspace() or word[:2].isspace() and len(word) > 1)}
+        odd = [i for i, text in enumerate(texts) if text and (
+            any(pair in text for pair in LONG_BREAKS) or irregular and not irregular.isdisjoint(cut[i]))]
+        for i in odd:
+            first, *rest = SINGLE_SPACE.split(texts[i])
+            cut[i] = [first, *(" " + word for word in rest)]
+        if odd:
             new = set().union(*cut).difference(self.known)
         passing = self._learn(new)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in cut]
@@ -67,8 +69,12 @@ class TokenEncoder:
     def _learn(self, new: set[str]) -> list[str]:
         """Encode new words; return those that are to be forgotten after this batch."""
         before = len(self.known)
-        marked = {word for word in new if word[-1] in self.marks and word[-2:-1].isalpha()}
-        stems = ({word[:-1] for word in marked} | (new - marked)).difference(self.known)
+        marked = {}
+        for word in new:
+            stem = word.rstrip(punctuation)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                marked[word] = stem, word[len(stem):]
+        stems = new.difference(marked).union(*marked.values()).difference(self.known)
         letters = [word for word in stems if (word[1:] if word[0] == " " else word).isalpha()]
         tokenize = self.tokenizer.model.tokenize
         for word in letters:
@@ -77,15 +83,12 @@ class TokenEncoder:
         other = list(stems.difference(letters))
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
         self.known.update(zip(other, map(self._packed, encoded)))
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.marks[word[-1]]
+        for word, (stem, marks) in marked.items():
+            self.known[word] = self.known[stem] + self.known[marks]
         learnt = [*stems, *marked]
         room = max(0, self.remembered - before)
         return learnt[room:] + [word for word in learnt[:room] if len(word) > self.longest]
 
-    def _ids(self, text: str) -> bytes:
-        return self._packed(self.tokenizer.encode(text, add_special_tokens=False))
-
     @staticmethod
     def _packed(encoding) -> bytes:
         return array("I", encoding.ids).tobytes()

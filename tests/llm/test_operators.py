@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -44,13 +45,20 @@ def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@cache
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path())
+
+
 def plain_ids(text: str | None) -> list[int]:
-    return Tokenizer.from_file(vocabulary_path()).encode(text or "", add_special_tokens=False).ids + [0]
+    return tokenizer().encode(text or "", add_special_tokens=False).ids + [0]
 
 
 def test_token_encoder_matches_the_library():
     encoder = TokenEncoder(vocabulary_path(), remembered=5)
-    texts = [*ODD, "  lead", "it's. we'll,", "a \n b", " x   y", "1 2.5, 3"]
+    rng = random.Random(7)
+    pieces = ["a", "Bé", " ", " ", "\n", "\t", ".", "'s", "!", "7", "\u00a0", "\r", "\0", "\u2003"]
+    texts = [*ODD, "  lead", "it's. we'll,", "1 2.5, 3", "wow!!!\nit's&&& x_y_ 'tis'", *("".join(rng.choices(pieces, k=12)) for _ in range(3000))]
     assert [np.frombuffer(ids, "<u4").tolist() + [0] for ids in encoder.encode(texts)] == [plain_ids(t) for t in texts]
 
 
