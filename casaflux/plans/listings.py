@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from casaflux.operators import listings as lst
 from casaflux.operators import market as mkt
 from casaflux.operators import valuation as val
-from casaflux.operators.common import run_order
 from casaflux.plans.crawl import flattened
 from casaflux.plans.sql import FLATTENED_CTE, LATEST_CTE, with_ctes
+from casaflux.sinks.ledger import pending_runs, record_runs
 from casaflux.sinks.versioned import read_latest_version, write_new_version
 from casaflux.sources.tables import read_table
 from casaflux.storage import shared_folder
@@ -91,17 +91,20 @@ SELECT r.run_id, p.host_id, 'gone' AS change, p.listings FROM runs r JOIN hr p O
 WHERE NOT EXISTS (SELECT 1 FROM hr c WHERE c.run_id = r.run_id AND c.host_id = p.host_id)""")
 
 
-def listing_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned history of each listing, written as a new version of a history table.
+def listing_history_scd2(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Versioned history of each listing, written to a history table.
 
-    The history is derived from all observations, so writing it again for the same runs
-    yields the same versions: a rerun never adds a version.
+    `target` names a table to continue; without it the job starts a new one. The history follows
+    from all observations, so it is written again only if these changed, and a rerun never adds
+    a version to a listing.
     """
-    history = lst.listing_history_scd2(flattened(spark, tables_dir))
-    path = shared_folder(spark, "listing_history")
-    write_new_version(history, path)
-    write_new_version(history, path)
-    return read_latest_version(spark, path)
+    folder = target or shared_folder(spark, "listing_history")
+    listings = flattened(spark, tables_dir)
+    runs, digests = pending_runs(listings, ["listing_id", *lst.LATEST_ORDER, *lst.HISTORY_ATTRIBUTES], f"{folder}/ledger")
+    if runs or not digests:
+        write_new_version(lst.listing_history_scd2(listings), f"{folder}/table")
+        record_runs(spark, digests, f"{folder}/ledger")
+    return read_latest_version(spark, f"{folder}/table")
 
 
 LISTING_HISTORY_SCD2_SQL = with_ctes(RUN_OBS_CTE, """
@@ -122,23 +125,21 @@ SELECT listing_id, (row_number() OVER (PARTITION BY listing_id ORDER BY run_id))
 FROM s""")
 
 
-def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the crawl runs one by one, in run order, into a current-listings table.
+def upsert_current_listings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge new and changed crawl runs into a current-listings table.
 
-    Each merge reads one run's partition of the run-partitioned listings table, merges it into
-    the latest version of the current table and writes the result as the next version. Merges
-    keep maxima and set unions only, so merging a run again changes nothing.
+    `target` names a table to continue; without it the job starts a new one. One merge takes all
+    runs that the table doesn't hold yet, and writes the next version of it. Merges keep maxima and
+    set unions only, so a merge repeated after a stop changes nothing.
     """
+    folder = target or shared_folder(spark, "current_listings")
     listings = flattened(spark, tables_dir)
-    table = shared_folder(spark, "current_listings")
-    for run in run_order(listings):
-        current = read_latest_version(spark, table, missing_ok=True)
-        merged = lst.merge_current_listings(current, listings.filter(F.col("run_id") == run))
-        write_new_version(merged, table)
-    current = read_latest_version(spark, table, missing_ok=True)
-    if current is None:
-        return lst.current_listings_view(lst.merge_current_listings(None, listings))
-    return lst.current_listings_view(current)
+    runs, digests = pending_runs(listings, ["listing_id", *lst.LATEST_ORDER, *lst.CURRENT_VALUES], f"{folder}/ledger")
+    if runs or not digests:
+        current = read_latest_version(spark, f"{folder}/table", missing_ok=True)
+        write_new_version(lst.merge_current_listings(current, listings.filter(F.col("run_id").isin(runs))), f"{folder}/table")
+        record_runs(spark, digests, f"{folder}/ledger")
+    return lst.current_listings_view(read_latest_version(spark, f"{folder}/table"))
 
 
 UPSERT_CURRENT_LISTINGS_SQL = with_ctes(LATEST_CTE, """

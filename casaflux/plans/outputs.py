@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from casaflux.functions.vocab import EXPECTED_LISTING_KEYS
 from casaflux.operators import delivery, export
@@ -14,6 +14,7 @@ from casaflux.plans.crawl import flattened, responses
 from casaflux.plans.sql import DEDUPED_CTE, FLATTENED_CTE, VALID_DOC, with_ctes
 from casaflux.sinks import listings_table
 from casaflux.sinks.csv_export import read_listings_csv, write_listings_csv
+from casaflux.sinks.ledger import pending_runs, record_runs
 from casaflux.sources.tables import read_table
 from casaflux.storage import shared_folder
 
@@ -62,12 +63,20 @@ SELECT {KEY_COLS}, strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS captured_at FROM
 
 
 def export_listings_csv(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE,
-                        base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Write every run's listings as the 27-column CSV export, a folder per run, and read it back."""
-    path = shared_folder(spark, "export")
-    rows = export.export_rows(flattened(spark, tables_dir), source, base_url, keep=["run_id"])
-    write_listings_csv(rows, path)
-    return read_listings_csv(spark, path).drop("run_id")
+                        base_url: str = DEFAULT_BASE_URL, target: str | None = None) -> DataFrame:
+    """Write every run's listings as the 27-column CSV export, a folder per run, and read it back.
+
+    `target` names a folder to continue: runs exported there earlier stay as they are, and only new
+    runs, changed ones and those cut off by a stop are written. Without it a new folder is used.
+    """
+    folder = target or shared_folder(spark, "export")
+    listings = flattened(spark, tables_dir)
+    runs, digests = pending_runs(listings, listings.columns, f"{folder}/ledger")
+    if runs:
+        rows = export.export_rows(listings.where(F.col("run_id").isin(runs)), source, base_url, keep=["run_id"])
+        write_listings_csv(rows, f"{folder}/csv")
+        record_runs(spark, digests, f"{folder}/ledger")
+    return read_listings_csv(spark, f"{folder}/csv").drop("run_id") if digests else export.export_rows(listings, source, base_url)
 
 
 def _duck_text(col: str) -> str:

@@ -1,7 +1,9 @@
 """Streaming jobs over the stored tables, run until all available input is processed.
 
-Each job streams the table's files with `availableNow`, keeps its checkpoint in the shared
-checkpoint folder, and returns the final result once the input is exhausted.
+Each job streams the table's files with `availableNow` and returns the final result once the
+input is exhausted. `target` names a folder, shared by the cluster, that holds the job's output and
+its checkpoint. A later call with the same folder goes on where the last one ended or was stopped:
+it reads only files that came since. Without `target` the job starts in a new folder.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from casaflux.schemas import RESPONSES
 from casaflux.sinks.listings_table import LISTINGS_TABLE_SCHEMA
-from casaflux.sources.tables import read_responses, read_table, table_path
+from casaflux.sources.tables import table_path
 from casaflux.storage import shared_folder
 from casaflux.streaming import jobs
 from casaflux.streaming.source import VIEWS_SCHEMA, read_parquet_stream
@@ -32,11 +34,17 @@ def _emitted(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def stream_flatten_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _places(spark: SparkSession, target: str | None) -> tuple[str, str]:
+    """Where a job keeps its rows and its checkpoint."""
+    folder = target or shared_folder(spark, "streams")
+    return f"{folder}/rows", f"{folder}/checkpoint"
+
+
+def stream_flatten_responses(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Flatten responses as they land into an append-only listings folder, then read it."""
-    out, ckpt = shared_folder(spark, "streams", "listings"), shared_folder(spark, "streams", "checkpoints")
+    out, checkpoint = _places(spark, target)
     stream = read_parquet_stream(spark, table_path(tables_dir, "responses"), RESPONSES)
-    jobs.run_to_files(jobs.flatten_stream(stream), out, ckpt)
+    jobs.run_to_files(jobs.flatten_stream(stream), out, checkpoint)
     return _emitted(spark, out, LISTINGS_TABLE_SCHEMA)
 
 
@@ -60,11 +68,11 @@ t AS (SELECT v.*, CASE WHEN v.valid THEN coalesce(c.n, 0) ELSE 0 END AS items
   FROM v LEFT JOIN cnt c USING (run_id, region, items_offset, fetched_at, status, body))"""
 
 
-def stream_region_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_region_progress(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Continuously updated request, page, item and failure counts per run and region."""
-    out, ckpt = shared_folder(spark, "streams", "progress"), shared_folder(spark, "streams", "checkpoints")
+    out, checkpoint = _places(spark, target)
     stream = read_parquet_stream(spark, table_path(tables_dir, "responses"), RESPONSES)
-    jobs.run_changelog(jobs.region_progress_stream(stream), out, ckpt)
+    jobs.run_changelog(jobs.region_progress_stream(stream), out, checkpoint)
     return jobs.read_changelog(spark, out, ["run_id", "region"]).select(
         "run_id", "region", "requests", "ok_pages", "items", "failures", "last_fetched_at")
 
@@ -75,26 +83,21 @@ SELECT run_id, region, count(*) AS requests, count(*) FILTER (WHERE valid) AS ok
 FROM t GROUP BY ALL"""
 
 
-def _close_open_windows(emitted: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Windows the stream emitted, plus those still open when the input ended (computed once)."""
-    return emitted.unionByName(batch.join(emitted.select(*keys), keys, "left_anti"))
-
-
 def stream_failure_rate(spark: SparkSession, tables_dir: str, lateness: str = "2 days",
-                        every: str = "15 minutes", cuts=(0.01, 0.04)) -> DataFrame:
+                        every: str = "15 minutes", cuts=(0.01, 0.04), target: str | None = None) -> DataFrame:
     """Failure count, listing volume and tier per run and closed 15-minute window of fetch time.
 
-    The stream emits each window once the watermark closes it. When the input is exhausted the
-    windows still open are closed by computing them once from the responses behind them.
+    The stream emits each window once the watermark closes it. Windows still open when the input
+    ends are read from the stream's state, as they stand.
     """
-    source = table_path(tables_dir, "responses")
-    out, ckpt = shared_folder(spark, "streams", "failure_rate"), shared_folder(spark, "streams", "checkpoints")
-    jobs.run_to_files(jobs.failure_rate_stream(read_parquet_stream(spark, source, RESPONSES), lateness, every, cuts),
-                      out, ckpt)
+    out, checkpoint = _places(spark, target)
+    stream = read_parquet_stream(spark, table_path(tables_dir, "responses"), RESPONSES)
+    jobs.run_to_files(jobs.failure_rate_stream(stream, lateness, every, cuts), out, checkpoint)
     emitted = _emitted(spark, out, FAILURE_SCHEMA)
-    rows = read_responses(spark, source).withColumn("_digest", jobs.body_digest()).dropDuplicates(jobs.COPY_KEY)
-    batch = jobs.failure_rate_windows(jobs.response_measures(rows), every, cuts)
-    return _close_open_windows(emitted, batch.select(*emitted.columns), ["run_id", "window_start"])
+    if not _exists(spark, f"{checkpoint}/state"):
+        return emitted
+    still_open = jobs.open_windows(spark, checkpoint).withColumnsRenamed({"count": "failures", "sum": "volume"})
+    return emitted.unionByName(jobs.with_rate(still_open, cuts))
 
 
 STREAM_FAILURE_RATE_SQL = "WITH " + ITEMS_PER_RESPONSE_CTE + """,
@@ -107,17 +110,16 @@ SELECT run_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end, fa
 FROM w"""
 
 
-def stream_view_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
-    """Views per listing and closed hour as views stream in; open hours close when input ends."""
-    source = table_path(tables_dir, "listing_views")
-    out, ckpt = shared_folder(spark, "streams", "view_counts"), shared_folder(spark, "streams", "checkpoints")
-    jobs.run_to_files(jobs.view_count_stream(read_parquet_stream(spark, source, VIEWS_SCHEMA), lateness), out, ckpt)
+def stream_view_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes", target: str | None = None) -> DataFrame:
+    """Views per listing and closed hour as views stream in; hours still open come from the stream's state."""
+    out, checkpoint = _places(spark, target)
+    stream = read_parquet_stream(spark, table_path(tables_dir, "listing_views"), VIEWS_SCHEMA)
+    jobs.run_to_files(jobs.view_count_stream(stream, lateness), out, checkpoint)
     emitted = _emitted(spark, out, VIEWS_OUT_SCHEMA)
-    views = read_table(spark, tables_dir, "listing_views")
-    batch = (views.groupBy("listing_id", F.window("viewed_at", "1 hour").alias("w"))
-             .agg(F.count(F.lit(1)).alias("views"))
-             .select("listing_id", F.col("w.start").alias("window_start"), "views"))
-    return _close_open_windows(emitted, batch, ["listing_id", "window_start"])
+    if not _exists(spark, f"{checkpoint}/state"):
+        return emitted
+    still_open = jobs.open_windows(spark, checkpoint)
+    return emitted.unionByName(still_open.select("listing_id", F.col("window.start").alias("window_start"), F.col("count").alias("views")))
 
 
 STREAM_VIEW_COUNTS_SQL = """

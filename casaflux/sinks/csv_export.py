@@ -16,12 +16,13 @@ separator the writer would also put it in place of line feeds inside texts."""
 
 
 def write_listings_csv(rows: DataFrame, path: str, run_column: str = "run_id") -> None:
-    """Append export rows under `path`, one `run_id=<stamp>` folder per run.
+    """Write export rows under `path`, one `run_id=<stamp>` folder per run.
 
-    Earlier runs are never rewritten; each part file starts with the header row.
+    Only the folders of the runs in `rows` are written, whole; each part file starts with the header row.
     """
     titled = rows.select(run_column, *[F.col(c).alias(t) for c, t in zip(EXPORT_COLUMNS, EXPORT_HEADER)])
-    titled.write.mode("append").partitionBy(run_column).options(**CSV_OPTIONS).csv(path)
+    (titled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(run_column)
+     .options(**CSV_OPTIONS).csv(path))
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 All sinks are exactly-once: file sinks commit through their own log, and the changelog sink
 rewrites only the partition of the micro-batch it is given, so a batch replayed after a crash
-replaces its own output. Checkpoints live under the session's shared checkpoint folder.
+replaces its own output.
 """
 
 from __future__ import annotations
@@ -42,13 +42,34 @@ def flatten_stream(responses: DataFrame, lateness: str | None = None) -> DataFra
                         *listing_fields(F.col("item"))).select(*LISTINGS_TABLE_COLUMNS)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_on_disk(writer, spark: SparkSession):
+    """Start a query whose state lives on the executors' disks, so that it may outgrow their memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a stopped query hasn't emitted yet, from its own state: grouping keys and sums."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first().operatorId).load(checkpoint)
+    return state.select("key.*", "value.*")
+
+
 def run_to_files(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                  output_mode: str = "append"):
     """Run a stream into a Parquet file sink; with `available_now`, process what exists and stop."""
     writer = (stream.writeStream.format("parquet").outputMode(output_mode)
               .option("path", output).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    query = start_on_disk(writer, stream.sparkSession)
     if available_now:
         query.awaitTermination()
     return query
@@ -65,13 +86,17 @@ def response_measures(stream: DataFrame) -> DataFrame:
                        F.when(valid, F.coalesce(items, F.lit(0))).otherwise(0).alias("items"))
 
 
+def with_rate(windows: DataFrame, cuts) -> DataFrame:
+    """Rate and tier of windows given as run_id, window, failures and volume."""
+    rate = F.when(F.col("volume") > 0, 100 * F.col("failures").cast("double") / F.col("volume").cast("double"))
+    return windows.select("run_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                          "failures", "volume", rate.alias("rate")).withColumn("tier", tier_of(F.col("rate"), cuts))
+
+
 def failure_rate_windows(measures: DataFrame, every: str, cuts) -> DataFrame:
     """Failures, listing volume, rate and tier per run and tumbling window."""
-    per = measures.groupBy("run_id", F.window("fetched_at", every).alias("w")).agg(
-        F.count_if("failed").alias("failures"), F.sum("items").cast("long").alias("volume"))
-    rate = F.when(F.col("volume") > 0, 100 * F.col("failures").cast("double") / F.col("volume").cast("double"))
-    return per.select("run_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "failures", "volume", rate.alias("rate")).withColumn("tier", tier_of(F.col("rate"), cuts))
+    return with_rate(measures.groupBy("run_id", F.window("fetched_at", every)).agg(
+        F.count_if("failed").alias("failures"), F.sum("items").cast("long").alias("volume")), cuts)
 
 
 def failure_rate_stream(responses: DataFrame, lateness: str = "2 days", every: str = "15 minutes",
@@ -104,7 +129,7 @@ def run_changelog(stream: DataFrame, output: str, checkpoint: str, available_now
     writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    query = start_on_disk(writer, stream.sparkSession)
     if available_now:
         query.awaitTermination()
     return query
