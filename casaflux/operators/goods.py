@@ -17,10 +17,14 @@ def with_model_keys(goods: DataFrame) -> DataFrame:
             .withColumn("model_key", F.lower(trim_white("model"))))
 
 
+def with_age(goods: DataFrame) -> DataFrame:
+    """The ads with their model keys and the goods' age in years when posted, null if unknown."""
+    return with_model_keys(goods).withColumn("age", (F.year(utc_wall_clock("posted_at")) - F.col("year_made")).cast("int"))
+
+
 def depreciation_curve(goods: DataFrame) -> DataFrame:
     """Median price per model and age, its ratio to the youngest age, and the price-on-age slope."""
-    rows = with_model_keys(goods.filter(F.col("price").isNotNull() & F.col("year_made").isNotNull()))
-    rows = rows.withColumn("age", (F.year(utc_wall_clock("posted_at")) - F.col("year_made")).cast("int"))
+    rows = with_age(goods.filter(F.col("price").isNotNull() & F.col("year_made").isNotNull()))
     per_age = rows.groupBy(*MODEL, "age").agg(F.count(F.lit(1)).alias("n"),
                                               exact_median(F.col("price")).alias("median_price"))
     slope = rows.groupBy(*MODEL).agg(

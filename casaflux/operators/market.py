@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from casaflux.functions.text import norm_key
+from casaflux.operators.ads import with_categories
 from casaflux.operators.common import exact_median
 
 
@@ -147,3 +148,31 @@ def top_viewed_listings(latest: DataFrame, views: DataFrame, k: int = 10) -> Dat
     rank = F.row_number().over(Window.partitionBy("city_key").orderBy(F.col("views").desc(), "listing_id"))
     return (rows.withColumn("rank", rank).filter(F.col("rank") <= k)
             .select("city_key", F.col("rank").cast("int").alias("rank"), "listing_id", "views"))
+
+
+def rental_returns_by_city(latest_ads: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per city with homes on offer: yield of long-term letting, and the nights a holiday let needs for a month's rent."""
+    homes = with_categories(latest_ads).where(
+        F.col("unit_type_norm").isin("FLAT", "HOUSE") & F.col("operation_norm").isin("BUY", "RENT") & (F.col("price") > 0))
+    rent, m2 = F.col("operation_norm") == "RENT", F.when(F.col("area_m2") > 0, F.col("price").cast("double") / F.col("area_m2"))
+    ads = homes.groupBy(norm_key("city").alias("city_key")).agg(
+        F.median(F.when(~rent, m2)).alias("sale_m2"), F.median(F.when(rent, m2)).alias("rent_m2"),
+        exact_median(F.when(rent, F.col("price"))).alias("monthly_rent"))
+    nights = (latest.where((F.col("room_type_category") == "entire_home") & (F.col("rate") > 0))
+              .groupBy(norm_key("city").alias("city_key")).agg(exact_median(F.col("rate")).alias("nightly_rate")))
+    return ads.join(nights, "city_key", "left").select(
+        "city_key", "sale_m2", "rent_m2", (100 * 12 * F.col("rent_m2") / F.col("sale_m2")).alias("gross_yield_pct"),
+        "monthly_rent", "nightly_rate", (F.col("monthly_rent") / F.col("nightly_rate")).alias("breakeven_nights"))
+
+
+def listing_price_elasticity(latest: DataFrame, views: DataFrame) -> DataFrame:
+    """Per city and room type: how views change with the nightly rate, as slope and correlation of their logarithms."""
+    counts = views.groupBy("listing_id").agg(F.count(F.lit(1)).alias("views"))
+    rows = (latest.where((F.col("rate") > 0) & F.col("city").isNotNull()).join(counts, "listing_id", "left")
+            .select(norm_key("city").alias("city_key"), "room_type_category", "rate", F.coalesce("views", F.lit(0)).alias("views")))
+    x, y = F.log(F.col("rate").cast("double")), F.log1p(F.col("views").cast("double"))
+    correlation = F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.stddev_pop(x))
+    varied = (F.min("rate") < F.max("rate")) & (F.min("views") < F.max("views"))
+    return rows.groupBy("city_key", "room_type_category").agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("views").alias("views"),
+        F.when(varied, F.regr_slope(y, x)).alias("elasticity"), F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"))

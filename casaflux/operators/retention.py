@@ -54,6 +54,38 @@ def find_prospects(latest_ads: DataFrame, subscribers: DataFrame, k: int = 10) -
     return ranked.select("city_key", F.col("rank").cast("int").alias("rank"), "contact_key", "ads", "total_price")
 
 
+def find_goods_prospects(goods: DataFrame, subscribers: DataFrame, k: int = 10) -> DataFrame:
+    """Sellers of used goods who are not subscribers, ranked per city by ads and total price, with what they sell."""
+    ads = goods.select("category", "price", norm_key("city").alias("city_key"),
+                       contact_key("seller_phone").alias("contact_key")).where("contact_key IS NOT NULL")
+    known = subscriber_keys(subscribers).select("contact_key").distinct()
+    per = ads.join(known, "contact_key", "left_anti").groupBy("city_key", "contact_key").agg(
+        F.count(F.lit(1)).alias("ads"), F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(22,2)").alias("total_price"),
+        F.array_sort(F.collect_set("category")).alias("categories"))
+    order = Window.partitionBy("city_key").orderBy(F.col("ads").desc(), F.col("total_price").desc(), "contact_key")
+    return per.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "city_key", "rank", "contact_key", "ads", "total_price", "categories")
+
+
+def subscriber_asset_value(properties: DataFrame, property_values: DataFrame, goods: DataFrame, goods_values: DataFrame) -> DataFrame:
+    """What was newly found under each subscriber's phone, and its estimated value: homes for sale, rents and goods.
+
+    An ad without an estimate counts but adds no value.
+    """
+    worth = property_values.select("ad_id", F.col("operation_norm").alias("operation"), "estimate")
+    found = properties.select("subscriber_id", "ad_id").join(worth, "ad_id", "left").select(
+        "subscriber_id", F.lit(1).alias("property"), F.lit(0).alias("good"), "operation", "estimate")
+    sold = goods.select("subscriber_id", "ad_id").join(goods_values.select("ad_id", "estimate"), "ad_id", "left").select(
+        "subscriber_id", F.lit(0).alias("property"), F.lit(1).alias("good"), F.lit("GOODS").alias("operation"), "estimate")
+
+    def value(operation: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("operation") == operation, F.col("estimate"))), F.lit(0.0))
+
+    return found.unionByName(sold).groupBy("subscriber_id").agg(
+        F.sum("property").alias("properties"), value("BUY").alias("sale_value"), value("RENT").alias("monthly_rent"),
+        F.sum("good").alias("goods"), value("GOODS").alias("goods_value"))
+
+
 def match_subscriber_goods(goods: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Used-goods ads posted from a subscriber's phone, with the category sold."""
     ads = goods.select("ad_id", "category", "posted_at", contact_key("seller_phone").alias("contact_key"))

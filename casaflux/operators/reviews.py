@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from casaflux.functions.text import norm_key
 
@@ -11,11 +11,15 @@ TERM_PATTERN = r"\p{L}+"
 MIN_TERM_LETTERS = 4
 
 
+def terms() -> Column:
+    """All terms of a review's text, lower-cased, in their order."""
+    runs = F.regexp_extract_all(F.coalesce("review_text", F.lit("")), F.lit(TERM_PATTERN), 0)
+    return F.transform(F.filter(runs, lambda t: F.length(t) >= MIN_TERM_LETTERS), lambda t: F.lower(t))
+
+
 def review_terms(reviews: DataFrame) -> DataFrame:
     """(listing_id, term) for every term occurrence in the review texts."""
-    runs = F.regexp_extract_all(F.coalesce("review_text", F.lit("")), F.lit(TERM_PATTERN), 0)
-    terms = F.transform(F.filter(runs, lambda t: F.length(t) >= MIN_TERM_LETTERS), lambda t: F.lower(t))
-    return reviews.select("listing_id", F.explode(terms).alias("term"))
+    return reviews.select("listing_id", F.explode(terms()).alias("term"))
 
 
 def summarize_reviews(reviews: DataFrame, k: int = 3) -> DataFrame:
@@ -38,6 +42,20 @@ def summarize_reviews(reviews: DataFrame, k: int = 3) -> DataFrame:
     return out.select("listing_id", "reviews", "rated", "positive_share", terms.alias("top_terms"))
 
 
+def complaint_terms(reviews: DataFrame) -> DataFrame:
+    """Per language and term: the reviews with it, the low ones among them, and how much likelier it makes a low rating.
+
+    A rating of 4 or 5 isn't low. A lift of 2 means that reviews with the term are twice as often
+    low as all reviews of the language.
+    """
+    rows = reviews.where("rating IS NOT NULL").distinct().withColumn("low", F.when(F.col("rating").isin(4, 5), 0).otherwise(1))
+    held = rows.select("lang", "low", F.explode(F.array_distinct(terms())).alias("term"))
+    counts = held.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("reviews"), F.sum("low").alias("low_reviews"))
+    usual = rows.groupBy("lang").agg(F.avg("low").alias("usual"))
+    return counts.join(usual, "lang").select(
+        "lang", "term", "reviews", "low_reviews", F.try_divide(F.col("low_reviews") / F.col("reviews"), "usual").alias("lift"))
+
+
 def listing_rating_summary(reviews: DataFrame, latest: DataFrame) -> DataFrame:
     """Per reviewed listing: reviews, mean rating and last review, with its city and rate."""
     rows = reviews.distinct()

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from casaflux.storage import checkpoint_root
+
 DEFAULT_SPAN = 50 * 2048
 """Order-key span of one chunk: about two thousand pages of 50 items."""
 
@@ -59,3 +61,20 @@ def running_max(df: DataFrame, group: Sequence[str], order: str | Sequence[str],
     return (df.join(chunks, [*group, "_chunk"])
             .withColumn(out, F.greatest("_prior", "_local"))
             .drop("_chunk", "_v", "_local", "_prior"))
+
+
+def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_at`, the row's number from 0 within its group by `order`, and `_n`, the group's rows.
+
+    Rows are sorted over all tasks at once, so a group of any size spreads over many. Group
+    columns must not be null.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [*group, *order]
+    rows = (df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+            .checkpoint().withColumn("_task", F.shiftright("_place", 33)))
+    tasks = rows.groupBy(*group, "_task").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_here"))
+    whole = Window.partitionBy(*group)
+    before = F.coalesce(F.sum("_here").over(whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = tasks.select(*group, "_task", (before - F.col("_first")).alias("_shift"), F.sum("_here").over(whole).alias("_n"))
+    return rows.join(starts, [*group, "_task"]).withColumn("_at", F.col("_place") + F.col("_shift")).drop("_place", "_task", "_shift")

@@ -14,6 +14,12 @@ def _ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "property_ads")
 
 
+def _contact_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest capture of each ad, with the columns that leads use; its document stays behind."""
+    return ad_ops.dedupe_property_ads(_ads(spark, tables_dir).select(
+        "ad_id", "captured_at", "contact_phone", "unit_type", "operation", "city", "price"))
+
+
 def _subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "subscribers")
 
@@ -148,8 +154,7 @@ SELECT ad_id, identity_id, count(*) OVER (PARTITION BY identity_id) AS size FROM
 def match_subscriber_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ads placed from a subscriber's phone that are not yet among the subscriber's assets."""
     return retention.match_subscriber_assets(
-        ad_ops.dedupe_property_ads(_ads(spark, tables_dir)), _subscribers(spark, tables_dir),
-        read_table(spark, tables_dir, "assets_on_file"))
+        _contact_ads(spark, tables_dir), _subscribers(spark, tables_dir), read_table(spark, tables_dir, "assets_on_file"))
 
 
 MATCHES_CTE = LATEST_ADS_CTE + "," + SUB_KEYS_CTE + f""",
@@ -195,7 +200,7 @@ GROUP BY m.subscriber_id"""
 
 def find_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advertisers who are not subscribers, ranked per city."""
-    return retention.find_prospects(ad_ops.dedupe_property_ads(_ads(spark, tables_dir)), _subscribers(spark, tables_dir))
+    return retention.find_prospects(_contact_ads(spark, tables_dir), _subscribers(spark, tables_dir))
 
 
 FIND_PROSPECTS_SQL = "WITH " + LATEST_ADS_CTE + "," + SUB_KEYS_CTE + f""",

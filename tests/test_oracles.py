@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["crawl", "feed", "listings", "classifieds", "guests", "outputs", "streams"]
+MODULES = ["crawl", "feed", "listings", "classifieds", "guests", "outputs", "streams", "values"]
 
 
 def _cases():
