@@ -59,9 +59,12 @@ def fingerprint(weights: dict[str, int]) -> str:
 
 
 def containment(a: dict[str, int], b: dict[str, int]) -> float:
-    """The share of the larger text's bytes that lie in chunks of both; 1 for two empty texts."""
-    larger = max(sum(a.values()), sum(b.values()))
-    return sum(min(a[digest], b[digest]) for digest in a.keys() & b.keys()) / larger if larger else 1.0
+    """The share of the smaller text's bytes that lie in chunks of both.
+
+    Two empty texts hold each other whole; an empty one and another have nothing in common.
+    """
+    smaller = min(sum(a.values()), sum(b.values()))
+    return sum(min(a[digest], b[digest]) for digest in a.keys() & b.keys()) / smaller if smaller else float(a == b)
 
 
 def with_next(docs: DataFrame, block_ids: int = 8192, most_blocks: int = 100_000) -> DataFrame:

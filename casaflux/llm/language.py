@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -11,7 +10,6 @@ from casaflux.llm.common import map_batches, sample_of_each
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -130,7 +128,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, batch: int = 512) ->
         own = shared.value
 
         def predict(rows: dict[str, list]) -> dict:
-            known = [i for i, text in enumerate(rows["text"]) if own and text and LETTER.search(text)]
+            known = [i for i, text in enumerate(rows["text"]) if own and text and any(map(str.isalpha, text))]
             names, scores = [UNKNOWN] * len(rows["text"]), [0.0] * len(rows["text"])
             cut = [windows_of(rows["text"][i]) for i in known]
             if cut:

@@ -108,35 +108,33 @@ def group_packer(capacity: int, turn: int, last: bool) -> Callable[[pd.DataFrame
         else:
             hand_on = spare > 0
         return rows.drop(columns="group").assign(
-            sequence_id=(turn << 56) + (group << 24) + at, offset=offsets, open=hand_on[at])
+            sequence_id=(turn << 48) + (group << 24) + at, offset=offsets, open=hand_on[at])
 
     return pack_group
 
 
-def pack(pieces: DataFrame, capacity: int, group_rows: int = 8192, rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, group_rows: int = 8192) -> DataFrame:
     """Give each piece a sequence and an offset in it.
 
     Pieces are dealt into groups of about `group_rows` by a hash, and each group is packed by
     best-fit decreasing. A group whose bin count equals its lower bound is certified and only
     hands on its emptiest bin. A group with a gap hands on every bin that isn't full. The
-    documents handed on are exchanged among fewer groups and packed again, until one group
-    held them all or `rounds` have passed; every round keeps all pieces, so a further round
-    could only save bins. `pieces` is read more than once: pass a stored table.
+    documents handed on are exchanged among groups and packed again, until one group held
+    them all or a round saved no sequence. `pieces` is read more than once: pass a stored table.
     """
-    done, waiting = None, pieces.withColumn("open", F.lit(True))
-    for turn in range(rounds):
+    done, waiting, before, turn = None, pieces.withColumn("open", F.lit(True)), None, 0
+    while True:
         groups = max(1, -(-waiting.count() // group_rows))
-        last = groups == 1 or turn == rounds - 1
-
         group = F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece", "copy"), F.lit(groups))
         packed = stored(waiting.drop("sequence_id", "offset", "open").withColumn("group", group)
-                        .groupBy("group").applyInPandas(group_packer(capacity, turn, last), PACKED), "packing")
-        kept = packed.where(~F.col("open"))
+                        .groupBy("group").applyInPandas(group_packer(capacity, turn, groups == 1), PACKED), "packing")
+        used = packed.agg(F.count_distinct("sequence_id"), F.count_distinct(F.when(F.col("open"), F.col("sequence_id")))).first()
+        last = groups == 1 or before is not None and used[0] >= before
+        kept = packed if last else packed.where(~F.col("open"))
         done = kept if done is None else done.unionByName(kept)
         if last:
-            break
-        waiting = packed.where("open")
-    return done.drop("copy", "open")
+            return done.drop("copy", "open")
+        waiting, before, turn = packed.where("open"), used[1], turn + 1
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048,

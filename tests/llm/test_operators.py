@@ -105,6 +105,8 @@ def test_fingerprints(spark, odd_docs, no_docs):
 
 def test_chunks_survive_an_insertion():
     text = prose(3, 2000)
+    assert chunks.containment(chunks.chunk_weights(text[3000:6000]), chunks.chunk_weights(text)) > 0.9
+    assert chunks.containment(chunks.chunk_weights(""), chunks.chunk_weights(text)) == 0
     assert chunks.containment(chunks.chunk_weights(text), chunks.chunk_weights("new start " + text)) > 0.95
 
 
@@ -177,6 +179,8 @@ def test_language(spark, odd_docs, no_docs):
     assert sum(found[i] == name for i, _, name in rows[120:]) >= 78
     odd = {row.doc_id: row.lang_pred for row in language.identify(odd_docs, network).collect()}
     assert odd[0] == odd[1] == odd[2] == "und" != odd[3]
+    signs = spark.createDataFrame([(1, "½ 12 ② Ⅳ³"), (2, "½ a")], "doc_id long, text string")
+    assert [row.lang_pred == "und" for row in language.identify(signs, network).orderBy("doc_id").collect()] == [True, False]
     assert language.identify(no_docs, language.fit(no_docs)).count() == 0
 
 
@@ -190,6 +194,16 @@ def test_packing_is_whole_and_certified(spark, odd_docs, no_docs):
     assert packing.pack_documents(no_docs, vocabulary_path()).count() == 0
 
 
+def test_exchange_goes_on_while_it_saves(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, 0, 0, int(n), 0, 0) for i, n in enumerate(rng.integers(300, 900, 600))]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long, copy long")
+    packed = packing.pack(pieces, 2048, group_rows=40).toPandas()
+    alone = packing.best_fit_decreasing(sorted((row[3] for row in rows), reverse=True), 2048)[2]
+    assert len(packed) == 600 and packed.groupby("sequence_id")["length"].sum().max() <= 2048
+    assert packed["sequence_id"].nunique() <= 1.02 * len(alone)
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(2)
     for _ in range(50):
