@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 def html_first_text(pages: DataFrame, container: str = "article", tag: str = "h1") -> DataFrame:
     """First `tag` element lying inside a `container` element, its text without inner tags.
 
-    Comments are removed. The page is then split before every container tag and every opening
+    Comments, scripts and styles are removed. The page is then split before every container tag and every opening
     `tag`; a running depth over the pieces finds the first opening `tag` inside a container, and
     its content runs to the next closing `tag`, across any containers in between. Tag names
     match in any case; character references are left as written.
@@ -18,7 +18,8 @@ def html_first_text(pages: DataFrame, container: str = "article", tag: str = "h1
     c, t = re.escape(container), re.escape(tag)
     name_end = r"(?=[\s/>])"
     opens, closes, heads = f"<{c}{name_end}", f"</{c}{name_end}", f"<{t}{name_end}"
-    visible = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?s)<!--.*?(-->|$)", "")
+    hidden = r"(?is)<!--.*?(?:-->|$)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|$)"
+    visible = F.regexp_replace(F.coalesce("html", F.lit("")), hidden, "")
     pieces = F.split(visible, f"(?i)(?={opens}|{closes}|{heads})")
 
     def begins(piece: Column, pattern: str) -> Column:

@@ -210,3 +210,11 @@ def test_run_stamp(spark):
         assert df.select(run_stamp("t")).first()[0] == "2026-09-03_01-30-12"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_headings_in_scripts_are_text(spark):
+    pages = spark.createDataFrame([
+        (1, "<article><script>var t = '<h1>no</h1>';</script><h1>Yes</h1></article>"),
+        (2, "<article><STYLE>h1 { } <h1>no</h1></STYLE ></article><h1>out</h1>"),
+        (3, "<script>'<article>'</script><h1>no</h1>"), (4, "<article><scripted><h1>kept</h1></scripted></article>")], "page_id long, html string")
+    assert [r.text for r in html_first_text(pages).orderBy("page_id").collect()] == ["Yes", None, None, "kept"]
