@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from casaflux.functions.vocab import LISTED_ERROR_CODES
 from casaflux.schemas import BODY, RESPONSE_KEY
+from casaflux.storage import checkpoint_root
 
 
 def is_failure(status: Column) -> Column:
@@ -34,17 +35,27 @@ def latest_first(key: list[str]) -> Window:
         F.col("fetched_at").desc(), F.col("status").desc_nulls_last(), F.col("body").desc_nulls_last())
 
 
+FEW_PAGES = 500_000
+"""Page keys that may be sent to every task, about 50 MB."""
+
+
+def repeated_pages(responses: DataFrame) -> DataFrame:
+    """The page keys that were stored more than once, as `copies`. Reads no bodies."""
+    checkpoint_root(responses.sparkSession)
+    found = responses.groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
+    return F.broadcast(found) if found.count() <= FEW_PAGES else found
+
+
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per page request key: the latest fetch, ties to the greater status, then body.
 
-    A window over the page key costs one shuffle and one sort; a page key only ever holds its
-    few re-delivered copies, so no window partition grows with the data. `copies` counts the
-    stored rows of the key.
+    Few pages are stored more than once. Only their bodies are shuffled and sorted; all others
+    stay in the task that reads them. `copies` counts the stored rows of the key.
     """
-    ranked = responses.select(*RESPONSE_KEY, "fetched_at", "status", "body",
-                              F.row_number().over(latest_first(RESPONSE_KEY)).alias("_rn"),
-                              F.count(F.lit(1)).over(Window.partitionBy(*RESPONSE_KEY)).alias("copies"))
-    return ranked.filter(F.col("_rn") == 1).drop("_rn")
+    marked = responses.select(*RESPONSE_KEY, "fetched_at", "status", "body").join(repeated_pages(responses), RESPONSE_KEY, "left")
+    once = marked.where("copies IS NULL").withColumn("copies", F.lit(1).cast("long"))
+    ranked = marked.where("copies IS NOT NULL").withColumn("_rn", F.row_number().over(latest_first(RESPONSE_KEY)))
+    return once.unionByName(ranked.where("_rn = 1").drop("_rn"))
 
 
 def is_blank(body: Column) -> Column:

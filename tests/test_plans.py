@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from casaflux.plans import classifieds, feed, listings
+from casaflux.operators.responses import dedupe_responses
+from casaflux.plans import classifieds, crawl, feed, listings
 
 
 def test_market_summary_reads_only_its_columns(spark, odd):
@@ -21,3 +22,15 @@ def test_no_python_udfs(spark, odd):
                 classifieds.advertiser_identity_graph, classifieds.find_prospects):
         plan = job(spark, odd)._jdf.queryExecution().sparkPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan, job.__name__
+
+
+def test_bodies_of_single_pages_stay_where_they_are_read(spark, odd):
+    union = dedupe_responses(crawl.responses(spark, odd))._jdf.queryExecution().sparkPlan()
+    once, again = (union.children().apply(i).toString() for i in range(2))
+    assert "Window" in again and "BroadcastHashJoin" in once
+    assert not any(step in once for step in ("Window", "Sort", "Aggregate"))
+
+
+def test_leads_leave_ad_documents_behind(spark, odd):
+    for job in (classifieds.match_subscriber_assets, classifieds.retention_leads, classifieds.find_prospects):
+        assert "ad_doc" not in job(spark, odd)._jdf.queryExecution().sparkPlan().toString(), job.__name__
