@@ -1,21 +1,25 @@
 """Find personal data with fixed patterns and a skip-chain conditional random field.
 
 The patterns find complete e-mail addresses, IP addresses, card and phone numbers. The random
-field then labels the tokens that hold a digit or an @ and lie outside these spans. Tokens that
-stand side by side share a potential, and so do repeated or similar tokens anywhere in the
-document. Loopy message passing thus lets one clear mention settle an unclear one far away.
+field then labels the tokens that hold a digit or an @ and lie outside these spans, such as a
+phone number repeated without its prefix. Tokens that stand side by side share a potential, and
+so do repeated or similar tokens anywhere in the document. Loopy message passing thus lets one
+clear mention settle an unclear one far away.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase, digits
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from casaflux.llm.common import map_batches
+from casaflux.llm.common import map_batches, sample_of_each
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
@@ -28,6 +32,11 @@ MARKED = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"\S*[0-9@]\S*")
 EDGES = "\"'.,;:!?()[]{}<>"
 
+#: Ways in which two tokens can be linked: side by side, of the same form, or with the same ending.
+BESIDE, FORM, SAME = range(3)
+#: What a repeated mention may leave out: a phone number's country, an address's first part or last domains.
+PREFIX = re.compile(r"\+(?:[0-9]{1,3}[\x20().-]+|[0-9]{2})")
+
 Span = tuple[int, int, int]
 
 
@@ -49,10 +58,10 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def passes_luhn(digits: str) -> bool:
+def passes_luhn(number: str) -> bool:
     """Whether the check digit of a card number is right."""
-    doubled = [int(d) * 2 for d in digits[-2::-2]]
-    return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
+    doubled = [int(d) * 2 for d in number[-2::-2]]
+    return (sum(map(int, number[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -65,8 +74,8 @@ def pattern_spans(text: str) -> list[Span]:
         if all(len(part) < 4 and int(part) < 256 for part in parts):
             spans.append((1, *match.span()))
     for match in CARD.finditer(text):
-        digits = match[0].replace(" ", "").replace("-", "")
-        if 13 <= len(digits) <= 19 and passes_luhn(digits):
+        number = match[0].replace(" ", "").replace("-", "")
+        if 13 <= len(number) <= 19 and passes_luhn(number):
             spans.append((2, *match.span()))
     for match in PHONE.finditer(text) if "+" in text else ():
         if 9 <= sum(c.isdigit() for c in match[0]) <= 15:
@@ -90,9 +99,9 @@ def describe(text: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
             end -= 1
         places.append((start, end))
         forms.append(shape(text[start:end]))
-        digits = text[start:end].replace("-", "")
-        card = 13 <= len(digits) <= 19 and digits.isascii() and digits.isdigit()
-        checks.append(f"check {passes_luhn(digits)}" if card else "check none")
+        number = text[start:end].replace("-", "")
+        card = 13 <= len(number) <= 19 and number.isascii() and number.isdigit()
+        checks.append(f"check {passes_luhn(number)}" if card else "check none")
     known = []
     for i, form in enumerate(forms):
         before = forms[i - 1] if i and places[i][0] - places[i - 1][1] <= 2 else "-"
@@ -103,32 +112,52 @@ def describe(text: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
     return places, known
 
 
+def core(token: str) -> str:
+    """What a token shares with a shorter mention of the same thing: the name before an @, or its last digits."""
+    if "@" in token:
+        return token[:token.index("@") + 1].lower()
+    return re.sub("[^0-9]", "", token)[-4:]
+
+
+def links(text: str, places: list[tuple[int, int]], known: list[list[str]]) -> list[tuple[int, int, int]]:
+    """Pairs of linked tokens with the kind of link.
+
+    Every token is linked to the next one if they touch, and to the next ones in the text that
+    have the same core or the same form, so that links grow with the tokens only.
+    """
+    found, last = [], {}
+    for i, (start, end) in enumerate(places):
+        if i and start - places[i - 1][1] <= 2:
+            found.append((i - 1, i, BESIDE))
+        for kind, key in ((SAME, core(text[start:end])), (FORM, known[i][0])):
+            if (kind, key) in last and (last[kind, key], i, SAME) not in found[-1:]:
+                found.append((last[kind, key], i, kind))
+            last[kind, key] = i
+    return found
+
+
 class RandomField:
-    """Weights of token features for each label, and the potentials that tokens share."""
+    """Weights of token features for each label, and the potentials that linked tokens share."""
 
-    def __init__(self, weights: dict[str, np.ndarray], beside: np.ndarray, alike: np.ndarray):
-        self.weights, self.beside, self.alike = weights, beside, alike
+    def __init__(self, weights: dict[str, np.ndarray], potentials: np.ndarray):
+        self.weights, self.potentials = weights, potentials
 
-    def marginals(self, text: str, places: list[tuple[int, int]], known: list[list[str]], rounds: int = 8) -> np.ndarray:
+    def marginals(self, text: str, places: list[tuple[int, int]], known: list[list[str]],
+                  given: list[int] | None = None, rounds: int = 8) -> np.ndarray:
         """Each marked token's chance of each label, by loopy message passing.
 
-        Every token is linked to the next one if they touch, and to the next one in the text
-        that is equal or has the same form, so that links grow with the tokens only.
+        `given` holds the labels that are settled, and OTHER for tokens whose label is sought.
         """
         nothing = np.zeros(OTHER + 1)
         own = np.array([sum((self.weights.get(f, nothing) for f in features), nothing) for features in known])
-        links, last = [], {}
-        for i, (start, end) in enumerate(places):
-            if i and start - places[i - 1][1] <= 2:
-                links.append((i - 1, i, 0))
-            for key in (text[start:end].lower(), known[i][0]):
-                if key in last and (last[key], i, 1) not in links[-2:]:
-                    links.append((last[key], i, 1))
-                last[key] = i
-        if links:
-            a, b, kind = np.array(links).T
+        for i, label in enumerate(given or []):
+            if label != OTHER:
+                own[i] = np.where(np.arange(OTHER + 1) == label, 0, -20)
+        linked = links(text, places, known)
+        if linked:
+            a, b, kind = np.array(linked).T
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
-            shared = np.stack([self.beside, self.alike])[kind]
+            shared = self.potentials[kind]
             shared = np.concatenate([shared, shared.transpose(0, 2, 1)])
             back = np.roll(np.arange(len(source)), len(a))
             messages = np.zeros((len(source), OTHER + 1))
@@ -152,7 +181,7 @@ class RandomField:
         taken = covered(places, base)
         if all(label != OTHER for label in taken):
             return base, []
-        chances, added = self.marginals(text, places, known), []
+        chances, added = self.marginals(text, places, known, taken), []
         for place, label, chance in zip(places, taken, chances):
             best = int(chance.argmax())
             if label != OTHER or best == OTHER or chance[best] < sure:
@@ -174,61 +203,113 @@ def covered(places: list[tuple[int, int]], spans: list[Span]) -> list[int]:
     return labels
 
 
-def train(rows: list[tuple[list[str], int, int, int]], rounds: int = 300) -> RandomField:
-    """Fit the field to tokens given as (features, label, next label if touching, label of the next alike).
+def shortened(kind: int, mention: str) -> str:
+    """The mention as people repeat it: without its prefix, its last domains or all but four card digits."""
+    if KINDS[kind] == "email":
+        return mention[:mention.index(".", mention.index("@"))]
+    if KINDS[kind] == "ip":
+        return mention[mention.index(".") + 1:]
+    return mention[-4:] if KINDS[kind] == "card" else PREFIX.sub("", mention, count=1)
+
+
+def lookalike(mention: str, seed: int) -> str:
+    """A mention of the same form with other letters and digits, as ordinary numbers may have it."""
+    draw = random.Random(seed)
+    other = re.sub("[0-9]", lambda _: draw.choice(digits), mention)
+    return re.sub("[A-Za-z]", lambda _: draw.choice(ascii_lowercase), other) if "@" in mention else other
+
+
+def with_repeats(text: str, lookalikes: int = 2) -> tuple[str, list[Span]]:
+    """The text with a shortened repeat of each personal detail somewhere else, and where the repeats stand.
+
+    For each repeat, `lookalikes` that repeat nothing are put in too and listed as OTHER. They
+    differ from repeats only in what the rest of the text says.
+    """
+    spans, added = pattern_spans(text), []
+    for kind, start, end in spans:
+        seed, mention = crc32(f"{start}:{text[start:end]}".encode()), shortened(kind, text[start:end])
+        for k in range(1 + lookalikes):
+            at = text.find(" ", random.Random(seed + k).randrange(len(text)))
+            if at >= 0 and not any(a <= at <= b for _, a, b in spans):
+                added.append((at, OTHER, lookalike(mention, seed + k)) if k else (at, kind, mention))
+    out, length, done, places = [], 0, 0, []
+    for at, kind, mention in sorted(added):
+        out += [text[done:at], " ", mention]
+        length += at - done + 1 + len(mention)
+        places.append((kind, length - len(mention), length))
+        done = at
+    return "".join([*out, text[done:]]), places
+
+
+def examples(text: str) -> list[tuple[list[str], int, int, int]]:
+    """What a text teaches: (features, label, -1, -1) of each token that the patterns leave, and ([], label, label, kind) of each link.
+
+    The text is given shortened repeats of its personal details, labelled as such, and lookalikes.
+    """
+    text, repeats = with_repeats(text)
+    places, known = describe(text)
+    given = covered(places, pattern_spans(text))
+    labels = [a if a != OTHER else b for a, b in zip(given, covered(places, repeats))]
+    return [*((features, label, -1, -1) for features, label, settled in zip(known, labels, given) if settled == OTHER),
+            *(([], labels[a], labels[b], kind) for a, b, kind in links(text, places, known))]
+
 
-    A missing neighbour is -1. The feature weights are a softmax regression's; the shared
-    potentials are the log ratios of how often two labels meet to how often they would by chance.
+def train(rows: list[tuple[list[str], int, int, int, int]], rounds: int = 500) -> RandomField:
+    """Fit the field to distinct examples, each with its count at the end.
+
+    The feature weights are a softmax regression's; the shared potentials are the log ratios of
+    how often two labels meet over a link to how often they would by chance.
     """
-    names = {name: i for i, name in enumerate(sorted({f for features, *_ in rows for f in features}))}
+    tokens = [row for row in rows if row[3] < 0]
+    names = {name: i for i, name in enumerate(sorted({f for features, *_ in tokens for f in features}))}
+    potentials = np.zeros((3, OTHER + 1, OTHER + 1))
     if not names:
-        return RandomField({}, np.zeros((OTHER + 1,) * 2), np.zeros((OTHER + 1,) * 2))
-    columns = np.array([[names[f] for f in features] for features, *_ in rows])
-    labels = np.array([row[1] for row in rows])
-    weights, n = np.zeros((len(names), OTHER + 1)), len(rows)
+        return RandomField({}, potentials)
+    columns = np.array([[names[f] for f in features] for features, *_ in tokens])
+    labels, times = (np.array([row[k] for row in tokens]) for k in (1, 4))
+    weights = np.zeros((len(names), OTHER + 1))
+    # Longer steps overshoot, as a token's features all move its score at once.
+    step = 3.5 / (times.sum() * columns.shape[1])
     for _ in range(rounds):
         z = weights[columns].sum(axis=1)
         error = np.exp(z - z.max(axis=1, keepdims=True))
         error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(n), labels] -= 1
+        error[np.arange(len(tokens)), labels] -= 1
+        error *= times[:, None]
         slope = np.stack([np.bincount(columns.ravel(), np.repeat(error[:, k], columns.shape[1]), len(names))
                           for k in range(OTHER + 1)], axis=1)
-        weights -= slope * 4 / n + 1e-4 * weights
-    share = (np.bincount(labels, minlength=OTHER + 1) + 1) / (n + OTHER + 1)
-    potentials = []
-    for place in (2, 3):
+        weights -= slope * step + 1e-4 * weights
+    for kind in (BESIDE, FORM, SAME):
         met = np.full((OTHER + 1, OTHER + 1), 0.5)
-        for row in rows:
-            if row[place] >= 0:
-                met[row[1], row[place]] += 1
-        potentials.append(np.clip(np.log(met / met.sum() / np.outer(share, share)), -2, 2))
-    return RandomField({name: weights[i] for name, i in names.items()}, *potentials)
-
-
-def examples(text: str) -> list[tuple[list[str], int, int, int]]:
-    """A text's marked tokens with the labels that the patterns give them."""
-    places, known = describe(text)
-    labels, after = covered(places, pattern_spans(text)), {}
-    alike = [-1] * len(places)
-    for i in reversed(range(len(places))):
-        alike[i] = after.get(known[i][0], -1)
-        after[known[i][0]] = labels[i]
-    return [(known[i], labels[i], labels[i + 1] if i + 1 < len(places) and places[i + 1][0] - places[i][1] <= 2 else -1,
-             alike[i]) for i in range(len(places))]
+        for _, label, other, link, count in rows:
+            if link == kind:
+                met[label, other] += count
+        share = met / met.sum()
+        potentials[kind] = np.clip(np.log(share / np.outer(share.sum(axis=1), share.sum(axis=0))), -3, 3)
+    return RandomField({name: weights[i] for name, i in names.items()}, potentials)
 
 
 def fit(docs: DataFrame, sample: int = 2000) -> RandomField:
     """Train on the marked tokens of at most `sample` documents, the same ones on every run.
 
-    The patterns' own findings are the labels; what is learnt is how such tokens look, what
-    stands beside them and how labels agree, so that incomplete mentions are found as well.
+    The patterns' own findings are the labels, and so are shortened repeats of them that are put
+    into the sampled texts, among lookalikes that repeat nothing. What is learnt is how such tokens look and how the labels of linked
+    tokens agree, so that incomplete mentions are found as well. Rows without a doc_id teach nothing.
     """
-    chosen = (docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    found = map_batches(chosen, "features array<string>, label int, beside int, alike int", lambda: lambda batch: dict(zip(
-        ("features", "label", "beside", "alike"),
-        zip(*[row for text in batch["text"] for row in examples(text)]))) or dict.fromkeys(("features", "label", "beside", "alike"), []))
-    return train([tuple(row) for row in found.collect()])
+    marked = docs.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull())
+    chosen = sample_of_each(marked.select("doc_id", F.lit(0).alias("all")), "all", sample).select("doc_id").distinct()
+    names = ("features", "label", "other", "link")
+
+    def start():
+        def learn(batch: dict[str, list]) -> dict:
+            rows = [row for text in batch["text"] for row in examples(text)]
+            return {name: [row[i] for row in rows] for i, name in enumerate(names)}
+
+        return learn
+
+    found = map_batches(marked.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text"),
+                        "features array<string>, label int, other int, link int", start)
+    return train(sorted(tuple(row) for row in found.groupBy(*names).count().collect()))
 
 
 def listed(spans: list[Span]) -> str:

@@ -157,10 +157,9 @@ def test_personal_data(spark, odd_docs, no_docs):
 
 
 def test_similar_tokens_settle_each_other():
-    order = np.zeros((5, 5))
     alike = np.where(np.eye(5, dtype=bool), 3.0, -3.0)
     clear, unclear = np.array([0, 0, 0, 6.0, 0]), np.array([0, 0, 0, 0, 0.5])
-    field = personal_data.RandomField({"clear": clear, "unclear": unclear}, order, alike)
+    field = personal_data.RandomField({"clear": clear, "unclear": unclear}, np.stack([np.zeros((5, 5)), alike, alike]))
     text = "x1 " + "word " * 50 + "x1"
     places = [(0, 2), (len(text) - 2, len(text))]
     together = field.marginals(text, places, [["clear"], ["unclear"]])
@@ -168,6 +167,36 @@ def test_similar_tokens_settle_each_other():
     assert field.marginals(text, places[:1], [["unclear"]])[0].argmax() == 4
 
 
+def test_shortened_repeats_are_found_by_their_full_mention(spark):
+    """All personal details here are made up for the test."""
+    def letter(i: int) -> str:
+        rng = random.Random(i)
+        number = lambda n: "".join(rng.choices("0123456789", k=n))
+        details = [f"+1 ({number(3)}) {number(3)}-{number(4)}", f"{rng.choice(WORDS)}.{number(2)}@mail.example.com",
+                   ".".join(str(rng.randrange(100, 256)) for _ in range(4))]
+        return f"{prose(i, 40)} {details[i % 3]} {prose(i + 1000, 40)}"
+
+    docs = spark.createDataFrame([(i, letter(i)) for i in range(300)], "doc_id long, text string")
+    field = personal_data.fit(docs)
+    alone = personal_data.RandomField(field.weights, field.potentials * np.array([1, 0, 0])[:, None, None])
+    found = {"field": 0, "alone": 0, "wrong": 0, "repeats": 0, "lookalikes": 0}
+    for i in range(300, 420):
+        text, places = personal_data.with_repeats(letter(i))
+        spans, unlinked = field.spans(text)[1], alone.spans(text)[1]
+        for kind, start, end in places:
+            hit = lambda added: any(a < end and b > start and kind in (k, personal_data.OTHER) for k, a, b in added)
+            if kind == personal_data.OTHER:
+                found["lookalikes"] += 1
+                found["wrong"] += hit(spans)
+            else:
+                found["repeats"] += 1
+                found["field"] += hit(spans)
+                found["alone"] += hit(unlinked)
+    assert found["repeats"] > 80 and found["field"] >= 0.9 * found["repeats"]
+    assert found["alone"] < 0.5 * found["field"]
+    assert found["wrong"] <= 0.05 * found["lookalikes"]
+
+
 def test_language(spark, odd_docs, no_docs):
     rng = random.Random(4)
     alphabets = {"aa": "abcdefg", "bb": "uvwxyzt"}
