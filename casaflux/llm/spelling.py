@@ -5,6 +5,9 @@ letters, in at most two places. The letters are dealt into parts; whichever two
 touches, the others stay equal. So each word gets one signature for every way to leave parts out,
 and near words share at least one. As an edit also leaves one half of the word as it was, a
 signature names that half too. Words that share a signature are then compared letter by letter.
+
+Joins here are sort-merge joins by hint. Spark judges a stored table by its compressed files, which
+are small for a vocabulary, and would send it, or all signatures made from it, through the driver.
 """
 
 from __future__ import annotations
@@ -56,7 +59,7 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
     one = rows.select(F.col("word").alias("a"), F.explode(F.array(*same, *shorter)).alias("key"))
     other = rows.select(F.col("word").alias("b"), F.explode(F.array(*same, *longer)).alias("key"))
     ordered = (F.char_length("a") < F.char_length("b")) | (F.col("a") < F.col("b"))
-    return one.join(other, "key").where(ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
+    return one.join(other.hint("merge"), "key").where(ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = forms.select("word", F.col("form").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        roots = stored(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         moved = roots.where("moved").limit(1).count()
         roots = roots.drop("moved")
         if not moved:
@@ -88,11 +91,11 @@ def variants(words: DataFrame, least: int = 5, length: int = 6, times: int = 5)
     vocabulary = stored(counts.where(F.col("n") >= least), "vocabulary")
     pairs = stored(near_pairs(vocabulary), "near-words")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    known = both.join(vocabulary.select(F.col("word").alias("b"), F.col("n").alias("b_n")), "b")
+    known = both.join(vocabulary.select(F.col("word").alias("b"), F.col("n").alias("b_n")).hint("merge"), "b")
     best = known.groupBy(F.col("a").alias("word")).agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("b_n")).alias("rank"), "b")).alias("best"))
     frequent = -F.col("best.rank") >= times * F.col("n")
-    judged = stored(vocabulary.join(best, "word", "left").select(
+    judged = stored(vocabulary.join(best.hint("merge"), "word", "left").select(
         "word", F.when(frequent, F.col("best.b")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(frequent, -F.col("best.rank")).alias("form_n")), "forms")
     roots = last_forms(judged.where("form IS NOT NULL"))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

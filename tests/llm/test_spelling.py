@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from casaflux.llm import spelling
+from casaflux.llm.common import stored
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -47,3 +48,13 @@ def test_matches_all_pairs(spark):
 def test_words_of_texts(spark):
     docs = spark.createDataFrame([(1, "El NIÑO, d'été 2x\nÉL", 0), (2, None, 0), (3, "", 0)], "doc_id long, text string, word int")
     assert [row.word for row in spelling.words(docs).collect()] == ["el", "niÑo", "d", "été", "x", "Él"]
+
+
+def test_no_table_of_words_passes_through_the_driver(spark):
+    """A stored vocabulary looks small by its files, yet has many signatures for each word."""
+    words = spark.createDataFrame([("maison",), ("maisons",)] * 5 + [("maisons",)] * 20, "word string")
+    vocabulary = stored(words.groupBy("word").count(), "vocabulary")
+    for result in (spelling.near_pairs(vocabulary), spelling.variants(words)):
+        assert result.count() > 0
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
